@@ -35,7 +35,7 @@ def parse_trade_date(col: Column | str) -> Column:
     ``0000-00-00``) and other layouts (day-first, ``N/A``) do not parse.
     """
     t = date_text(col)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def date_status(col: Column | str) -> Column:
