@@ -158,3 +158,39 @@ def build_features(panel: DataFrame, cutoff=DEFAULT_CUTOFF, caps: dict | None =
 
 def caps_as_dict(caps: DataFrame) -> dict:
     return collect_caps(caps)
+
+
+def fit_caps_approx(df: DataFrame, cutoff, columns: Sequence[str], lower_for: Sequence[str] = (),
+                    accuracy: int = 100000) -> DataFrame:
+    """As :func:`fit_caps`, from a bounded-memory quantile sketch.
+
+    ``percentile_approx`` returns values the caps were fitted on, with a rank
+    error of at most ``n_fit / accuracy``; ``n_fit`` stays exact.  One grouped
+    pass over all columns, each task keeping one small sketch per column.
+    """
+    train = df.where(before(cutoff))
+    long = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_kv")).select("_kv.feature", "_kv.value").where(F.col("value").isNotNull())
+    q = long.groupBy("feature").agg(
+        F.percentile_approx("value", [LOWER_P, UPPER_P], accuracy).alias("_q"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _pos int")
+    out = names.join(q, "feature", "left")
+    return out.select(
+        "feature",
+        F.when(F.col("feature").isin(list(lower_for)), F.col("_q")[0]).cast("double").alias("lower"),
+        F.col("_q")[1].cast("double").alias("upper"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_fit"),
+        "_pos",
+    ).orderBy("_pos").drop("_pos")
+
+
+def approx_feature_caps(panel: DataFrame, cutoff=DEFAULT_CUTOFF, accuracy: int = 100000) -> DataFrame:
+    """:func:`feature_caps` with sketched percentiles, for very large training sets."""
+    stage = raw_stage(panel)
+    ret_caps = fit_caps_approx(stage, cutoff, ["daily_return"], ["daily_return"], accuracy)
+    ret = collect_caps(ret_caps)["daily_return"]
+    rest = fit_caps_approx(capped_stage(stage, ret), cutoff, VOLATILITY_COLUMNS + VOLUME_COLUMNS, (), accuracy)
+    return ret_caps.unionByName(rest)
