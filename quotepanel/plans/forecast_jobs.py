@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators import evaluation as ev
 from quotepanel.operators.forecasts import forecast_outcomes as match_outcomes
-from quotepanel.plans.common import output_path, panel
+from quotepanel.plans.common import FULL_PANEL_SQL, output_path, panel
 from quotepanel.session import materialize, work_dir
 from quotepanel.sources.sinks import write_csv_report
 from quotepanel.sources.tables import read_table
@@ -28,6 +28,32 @@ def outcomes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False)))
 
 
+FORECAST_OUTCOMES_SQL = f"""
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, as_of_date, model_version
+                                     ORDER BY emitted_at DESC, forecast_id DESC) AS _rn
+        FROM forecast_log)
+    WHERE _rn = 1 AND predicted_up IS NOT NULL
+), days AS (
+    SELECT ticker, published_date,
+           CAST(lead(close) OVER w > close AS INT) AS target_up,
+           CASE WHEN count(r) OVER w20 = 20 THEN stddev_samp(r) OVER w20 END AS volatility_20
+    FROM (SELECT *, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+          FROM ({FULL_PANEL_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY published_date))
+    WINDOW w AS (PARTITION BY ticker ORDER BY published_date),
+           w20 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT f.ticker, f.as_of_date, f.model_version, f.forecast_id, f.predicted_up, f.predicted_proba, d.target_up,
+       CASE WHEN f.predicted_up = d.target_up THEN 'correct'
+            WHEN f.predicted_up = 1 AND d.target_up = 0 THEN 'false_positive'
+            ELSE 'false_negative' END AS error_type,
+       d.volatility_20
+FROM latest f JOIN days d ON f.ticker = d.ticker AND f.as_of_date = d.published_date
+WHERE d.target_up IS NOT NULL
+"""
+
+
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False))
 
@@ -69,10 +95,35 @@ def forecast_accuracy_by_volatility(spark: SparkSession, data_dir: str) -> DataF
                                  VERSION)
 
 
+FORECAST_COUNTS_SQL = f"""
+SELECT model_version,
+       count(*) FILTER (WHERE target_up = 0 AND predicted_up = 0)::BIGINT AS tn,
+       count(*) FILTER (WHERE target_up = 0 AND predicted_up = 1)::BIGINT AS fp,
+       count(*) FILTER (WHERE target_up = 1 AND predicted_up = 0)::BIGINT AS fn,
+       count(*) FILTER (WHERE target_up = 1 AND predicted_up = 1)::BIGINT AS tp
+FROM ({FORECAST_OUTCOMES_SQL}) GROUP BY model_version
+"""
+FORECAST_CONFUSION_MATRIX_SQL = f"""
+SELECT model_version, tn, fp, fn, tp, [[tn, fp], [fn, tp]] AS confusion_matrix FROM ({FORECAST_COUNTS_SQL})
+"""
+
+
 def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.confusion_matrix(outcomes_of(spark, data_dir), VERSION)
 
 
+FORECAST_METRICS_SQL = f"""
+SELECT model_version, n, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM (
+    SELECT model_version, (tn + fp + fn + tp)::BIGINT AS n,
+           CASE WHEN tn + fp + fn + tp > 0 THEN (tn + tp) / (tn + fp + fn + tp) ELSE 0.0 END AS accuracy,
+           CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+           CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
+    FROM ({FORECAST_COUNTS_SQL}))
+"""
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.classification_metrics(outcomes_of(spark, data_dir), VERSION)
 

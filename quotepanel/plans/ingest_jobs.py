@@ -28,6 +28,27 @@ def read_ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_tickers(spark, data_dir).orderBy("line_no")
 
 
+_EXPECTED_SQL = r"""
+SELECT DISTINCT ticker FROM (
+    SELECT regexp_replace(line, '^[\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}\p{Z}]+$',
+                          '', 'g') AS ticker
+    FROM ticker_list)
+WHERE ticker <> ''
+"""
+_LANDED_SQL = r"""
+SELECT regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') AS ticker, count(*)::BIGINT AS n_lines
+FROM price_lines GROUP BY 1
+"""
+INGEST_AUDIT_SQL = f"""
+SELECT e.ticker, CASE WHEN l.n_lines IS NULL THEN 'missing' ELSE 'ok' END AS status,
+       coalesce(l.n_lines, 0)::BIGINT AS n_lines
+FROM ({_EXPECTED_SQL}) e LEFT JOIN ({_LANDED_SQL}) l ON e.ticker = l.ticker
+"""
+RETRY_WORKLIST_SQL = f"""
+SELECT ticker FROM ({INGEST_AUDIT_SQL}) WHERE status = 'missing'
+"""
+
+
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed status per expected ticker, with the ok, missing and total tally logged."""
     audit = ingest.ingest_audit(expected_tickers(spark, data_dir), lines(spark, data_dir))

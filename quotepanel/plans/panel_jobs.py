@@ -13,7 +13,17 @@ from quotepanel.operators import explore, indicators
 from quotepanel.operators.features import DEFAULT_CUTOFF, feature_caps
 from quotepanel.operators.features import build_features as features_of
 from quotepanel.operators.panel import panel_counted, panel_summary, quarantine, write_panel
-from quotepanel.plans.common import MIN_ROWS, features, lines, log, output_path, panel, stored_panel, summary
+from quotepanel.plans.common import (
+    MIN_ROWS,
+    PANEL_SQL,
+    features,
+    lines,
+    log,
+    output_path,
+    panel,
+    stored_panel,
+    summary,
+)
 from quotepanel.session import work_dir
 
 
@@ -44,10 +54,22 @@ def build_panel_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+HISTORY_LENGTH_SQL = f"""
+SELECT ticker, count(*)::BIGINT AS n_rows FROM ({PANEL_SQL}) GROUP BY ticker
+"""
+
+
 def history_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.history_length(panel(spark, data_dir))
 
 
+PANEL_PROFILE_SQL = f"""
+SELECT count(*)::BIGINT AS n_rows, count(DISTINCT ticker)::BIGINT AS n_tickers,
+       min(published_date) AS first_date, max(published_date) AS last_date
+FROM ({PANEL_SQL})
+"""
+
+
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.panel_profile(panel(spark, data_dir))
 
@@ -64,6 +86,13 @@ def approx_history_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.approx_history_quartiles(panel(spark, data_dir))
 
 
+LISTINGS_PER_YEAR_SQL = f"""
+SELECT year(first_date)::INT AS year, count(*)::BIGINT AS n_tickers
+FROM (SELECT ticker, min(published_date) AS first_date FROM ({PANEL_SQL}) GROUP BY ticker)
+GROUP BY 1
+"""
+
+
 def listings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.listings_per_year(panel(spark, data_dir))
 
@@ -76,6 +105,13 @@ def price_history(spark: SparkSession, data_dir: str, tickers=("KXRB",)) -> Data
     return explore.price_history(panel(spark, data_dir), tickers)
 
 
+DAILY_RETURNS_SQL = f"""
+SELECT ticker, published_date, close,
+       CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY published_date) AS prev_close FROM ({PANEL_SQL}))
+"""
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.daily_returns(panel(spark, data_dir))
 
@@ -88,6 +124,18 @@ def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rsi(panel(spark, data_dir))
 
 
+ROLLING_VOLATILITY_SQL = f"""
+SELECT ticker, published_date,
+       CASE WHEN count(r) OVER w5 = 5 THEN stddev_samp(r) OVER w5 END AS volatility_5,
+       CASE WHEN count(r) OVER w10 = 10 THEN stddev_samp(r) OVER w10 END AS volatility_10,
+       CASE WHEN count(r) OVER w20 = 20 THEN stddev_samp(r) OVER w20 END AS volatility_20
+FROM (SELECT ticker, published_date, daily_return AS r FROM ({DAILY_RETURNS_SQL}))
+WINDOW w5 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w10 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rolling_volatility(panel(spark, data_dir))
 
@@ -100,6 +148,13 @@ def today_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.today_direction(panel(spark, data_dir))
 
 
+NEXT_DAY_TARGET_SQL = f"""
+SELECT ticker, published_date,
+       CAST(lead(close) OVER (PARTITION BY ticker ORDER BY published_date) > close AS INT) AS target_up
+FROM ({PANEL_SQL})
+"""
+
+
 def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.next_day_target(panel(spark, data_dir))
 
@@ -112,6 +167,13 @@ def extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.extreme_moves(panel(spark, data_dir), threshold=0.25)
 
 
+EXTREME_MOVE_SHARE_SQL = f"""
+SELECT count(*) FILTER (WHERE abs(daily_return) > 0.25)::BIGINT AS n_extreme, count(*)::BIGINT AS n_rows,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE abs(daily_return) > 0.25) / count(*) END AS pct
+FROM ({DAILY_RETURNS_SQL})
+"""
+
+
 def extreme_move_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.extreme_move_share(panel(spark, data_dir), threshold=0.25)
 
