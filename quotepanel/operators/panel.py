@@ -10,6 +10,8 @@ and task through the shuffle instead of every repeat.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,17 @@ def restrict_to_tickers(df: DataFrame, tickers: DataFrame) -> DataFrame:
     return df.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 
-def dedup_keep_last(valid: DataFrame, keep_line_id: bool = False) -> DataFrame:
-    """One row per ticker and day: the whole line with the largest ``line_id``."""
-    last = F.max(F.struct("line_id", *PRICE_COLUMNS)).alias("_last")
+def dedup_keep_last(valid: DataFrame, keep_line_id: bool = False,
+                    columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """One row per ticker and day: the whole line with the largest ``line_id``.
+
+    ``columns`` names the price columns to keep.  The winner depends on
+    ``line_id`` alone, so a job that needs only the close carries only the
+    close through the shuffle, and the scan reads only what is carried.
+    """
+    last = F.max(F.struct("line_id", *columns)).alias("_last")
     out = valid.groupBy(*KEY).agg(last)
-    cols = [*KEY, *[F.col(f"_last.{c}").alias(c) for c in PRICE_COLUMNS]]
+    cols = [*KEY, *[F.col(f"_last.{c}").alias(c) for c in columns]]
     if keep_line_id:
         cols.append(F.col("_last.line_id").alias("line_id"))
     return out.select(*cols)
@@ -49,6 +57,7 @@ def panel_from_lines(
     min_rows: int = 750,
     qualify: bool = True,
     keep_line_id: bool = False,
+    columns: Sequence[str] = PRICE_COLUMNS,
 ) -> DataFrame:
     """The panel of ``lines``, restricted to tickers the summary qualifies.
 
@@ -59,7 +68,7 @@ def panel_from_lines(
     tagged = tag_lines(lines)
     if qualify and summary is not None:
         tagged = restrict_to_tickers(tagged, qualify_tickers(summary, min_rows))
-    return dedup_keep_last(valid_lines(tagged), keep_line_id)
+    return dedup_keep_last(valid_lines(tagged), keep_line_id, columns)
 
 
 def panel_counted(lines: DataFrame, min_rows: int = 750, keep_line_id: bool = False) -> DataFrame:

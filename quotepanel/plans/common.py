@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators.features import DEFAULT_CUTOFF, build_features
 from quotepanel.operators.panel import panel_from_lines
 from quotepanel.session import materialize
+from quotepanel.schemas import PRICE_COLUMNS
 from quotepanel.sources.landing import read_price_lines
 from quotepanel.sources.tables import read_table
 
@@ -26,15 +28,25 @@ def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticker_summary").select("ticker", "n_rows")
 
 
-def panel(spark: SparkSession, data_dir: str, qualify: bool = True, keep_line_id: bool = False) -> DataFrame:
-    """The panel of ``data_dir``: qualified by the ticker summary, or full."""
+CLOSE = ("close",)
+CLOSE_VOLUME = ("close", "volume")
+NO_PRICES = ()
+
+
+def panel(spark: SparkSession, data_dir: str, qualify: bool = True, keep_line_id: bool = False,
+          columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """The panel of ``data_dir``: qualified by the ticker summary, or full.
+
+    ``columns`` limits the price columns to those a job reads.
+    """
     return panel_from_lines(lines(spark, data_dir), summary(spark, data_dir) if qualify else None,
-                            MIN_ROWS, qualify, keep_line_id)
+                            MIN_ROWS, qualify, keep_line_id, columns)
 
 
-def stored_panel(spark: SparkSession, data_dir: str, qualify: bool = True) -> DataFrame:
-    """The panel, checkpointed once because several passes read it."""
-    return materialize(panel(spark, data_dir, qualify))
+def stored_panel(spark: SparkSession, data_dir: str, qualify: bool = True,
+                 columns: Sequence[str] = CLOSE_VOLUME) -> DataFrame:
+    """The panel's closes and volumes, checkpointed once because several passes read them."""
+    return materialize(panel(spark, data_dir, qualify, columns=columns))
 
 
 def features(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators import evaluation as ev
 from quotepanel.operators.forecasts import forecast_outcomes as match_outcomes
-from quotepanel.plans.common import FULL_PANEL_SQL, output_path, panel
+from quotepanel.plans.common import CLOSE, FULL_PANEL_SQL, output_path, panel
 from quotepanel.session import materialize, work_dir
 from quotepanel.sources.sinks import write_csv_report
 from quotepanel.sources.tables import read_table
@@ -25,7 +25,7 @@ def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcomes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts with their outcomes, checkpointed since every slice reads them."""
-    return materialize(match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False)))
+    return materialize(match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False, columns=CLOSE)))
 
 
 FORECAST_OUTCOMES_SQL = f"""
@@ -55,7 +55,7 @@ WHERE d.target_up IS NOT NULL
 
 
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False))
+    return match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False, columns=CLOSE))
 
 
 def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from quotepanel.operators.features import DEFAULT_CUTOFF, feature_caps
 from quotepanel.operators.features import build_features as features_of
 from quotepanel.operators.panel import panel_counted, panel_summary, quarantine, write_panel
 from quotepanel.plans.common import (
+    CLOSE,
     MIN_ROWS,
+    NO_PRICES,
     PANEL_SQL,
     features,
     lines,
@@ -60,7 +62,7 @@ SELECT ticker, count(*)::BIGINT AS n_rows FROM ({PANEL_SQL}) GROUP BY ticker
 
 
 def history_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.history_length(panel(spark, data_dir))
+    return explore.history_length(panel(spark, data_dir, columns=NO_PRICES))
 
 
 PANEL_PROFILE_SQL = f"""
@@ -71,19 +73,19 @@ FROM ({PANEL_SQL})
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.panel_profile(panel(spark, data_dir))
+    return explore.panel_profile(panel(spark, data_dir, columns=NO_PRICES))
 
 
 def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.approx_panel_profile(panel(spark, data_dir))
+    return explore.approx_panel_profile(panel(spark, data_dir, columns=NO_PRICES))
 
 
 def history_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.history_length_summary(panel(spark, data_dir))
+    return explore.history_length_summary(panel(spark, data_dir, columns=NO_PRICES))
 
 
 def approx_history_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.approx_history_quartiles(panel(spark, data_dir))
+    return explore.approx_history_quartiles(panel(spark, data_dir, columns=NO_PRICES))
 
 
 LISTINGS_PER_YEAR_SQL = f"""
@@ -94,15 +96,15 @@ GROUP BY 1
 
 
 def listings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.listings_per_year(panel(spark, data_dir))
+    return explore.listings_per_year(panel(spark, data_dir, columns=NO_PRICES))
 
 
 def history_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.history_length_histogram(panel(spark, data_dir), bins=30)
+    return explore.history_length_histogram(panel(spark, data_dir, columns=NO_PRICES), bins=30)
 
 
 def price_history(spark: SparkSession, data_dir: str, tickers=("KXRB",)) -> DataFrame:
-    return explore.price_history(panel(spark, data_dir), tickers)
+    return explore.price_history(panel(spark, data_dir, columns=CLOSE), tickers)
 
 
 DAILY_RETURNS_SQL = f"""
@@ -113,15 +115,15 @@ FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY published_date) AS
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.daily_returns(panel(spark, data_dir))
+    return indicators.daily_returns(panel(spark, data_dir, columns=CLOSE))
 
 
 def return_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.return_lags(panel(spark, data_dir))
+    return indicators.return_lags(panel(spark, data_dir, columns=CLOSE))
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.rsi(panel(spark, data_dir))
+    return indicators.rsi(panel(spark, data_dir, columns=CLOSE))
 
 
 ROLLING_VOLATILITY_SQL = f"""
@@ -137,15 +139,15 @@ WINDOW w5 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 4 PRECEDI
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.rolling_volatility(panel(spark, data_dir))
+    return indicators.rolling_volatility(panel(spark, data_dir, columns=CLOSE))
 
 
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.relative_volume(panel(spark, data_dir))
+    return indicators.relative_volume(panel(spark, data_dir, columns=("volume",)))
 
 
 def today_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.today_direction(panel(spark, data_dir))
+    return indicators.today_direction(panel(spark, data_dir, columns=CLOSE))
 
 
 NEXT_DAY_TARGET_SQL = f"""
@@ -156,15 +158,15 @@ FROM ({PANEL_SQL})
 
 
 def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.next_day_target(panel(spark, data_dir))
+    return indicators.next_day_target(panel(spark, data_dir, columns=CLOSE))
 
 
 def corporate_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.corporate_action_flags(panel(spark, data_dir), threshold=0.25)
+    return indicators.corporate_action_flags(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
 
 def extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.extreme_moves(panel(spark, data_dir), threshold=0.25)
+    return explore.extreme_moves(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
 
 EXTREME_MOVE_SHARE_SQL = f"""
@@ -175,11 +177,11 @@ FROM ({DAILY_RETURNS_SQL})
 
 
 def extreme_move_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.extreme_move_share(panel(spark, data_dir), threshold=0.25)
+    return explore.extreme_move_share(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
 
 def top_extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.top_extreme_moves(panel(spark, data_dir), threshold=0.25, k=10)
+    return explore.top_extreme_moves(panel(spark, data_dir, columns=CLOSE), threshold=0.25, k=10)
 
 
 def feature_caps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,4 +214,5 @@ def time_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def momentum_accuracy_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.momentum_accuracy_by_ticker(panel(spark, data_dir, qualify=False), MIN_ROWS, DEFAULT_CUTOFF, 100)
+    full = panel(spark, data_dir, qualify=False, columns=CLOSE)
+    return explore.momentum_accuracy_by_ticker(full, MIN_ROWS, DEFAULT_CUTOFF, 100)
