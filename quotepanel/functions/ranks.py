@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotepanel.session import materialize
+
 
 def default_ranges(df: DataFrame) -> int:
     """Number of ranges: twice the shuffle parallelism, at least 8."""
@@ -91,7 +93,8 @@ def exact_quantiles(
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Read by the range cuts, the range totals and the ranks: computed once.
+    counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
     ranked = running_totals(counts, g, "_v", ["_c"], n_ranges)
 
     if g:
@@ -143,7 +146,7 @@ def roc_auc(
     sizes = labelled.groupBy(*g).agg(
         F.count_if(lab == 1).alias("n_pos"), F.count_if(lab == 0).alias("n_neg")
     )
-    scored = (
+    scored = materialize(
         labelled.where(F.col(score_col).isNotNull())
         .groupBy(*g, F.col(score_col).alias("_s"))
         .agg(F.count_if(lab == 1).alias("_pos"), F.count_if(lab == 0).alias("_neg"))

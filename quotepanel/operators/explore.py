@@ -12,6 +12,7 @@ from quotepanel.functions.ranks import exact_quantiles
 from quotepanel.operators.features import as_date
 from quotepanel.operators.indicators import daily_returns, next_day_target_col, today_direction_col
 from quotepanel.schemas import KEY
+from quotepanel.session import materialize
 
 HISTOGRAM_FEATURES = ["return_lag_1", "rsi_14", "volatility_20", "relative_volume"]
 
@@ -66,7 +67,8 @@ def describe_column(df: DataFrame, col: str, integral: bool = True) -> DataFrame
 
 
 def history_length_summary(panel: DataFrame) -> DataFrame:
-    return describe_column(history_length(panel), "n_rows")
+    # One small row per ticker, read by every statistic: computed once.
+    return describe_column(materialize(history_length(panel)), "n_rows")
 
 
 def approx_history_quartiles(panel: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quotepanel.functions.numeric import clip
 from quotepanel.functions.ranks import exact_quantiles
+from quotepanel.session import materialize
 from quotepanel.operators.indicators import (
     corporate_action_col,
     daily_return_col,
@@ -125,7 +126,11 @@ def capped_stage(stage: DataFrame, return_caps: tuple) -> DataFrame:
 
 def feature_caps(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The winsorising caps the feature build applies, fitted before ``cutoff``."""
-    stage = raw_stage(panel)
+    return caps_of_stage(raw_stage(panel), cutoff)
+
+
+def caps_of_stage(stage: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """:func:`feature_caps` from an already computed :func:`raw_stage`."""
     ret_caps = fit_caps(stage, cutoff, ["daily_return"], lower_for=["daily_return"])
     ret = collect_caps(ret_caps)["daily_return"]
     rest = fit_caps(capped_stage(stage, ret), cutoff, VOLATILITY_COLUMNS + VOLUME_COLUMNS)
@@ -147,7 +152,9 @@ def build_features(panel: DataFrame, cutoff=DEFAULT_CUTOFF, caps: dict | None =
     """
     stage = raw_stage(panel)
     if caps is None:
-        caps = collect_caps(feature_caps(panel, cutoff))
+        # The window stage feeds two cap fits and the table: computed once.
+        stage = materialize(stage)
+        caps = collect_caps(caps_of_stage(stage, cutoff))
     full = capped_stage(stage, caps["daily_return"])
     full = apply_upper_caps(full, caps)
     complete = F.lit(True)

@@ -134,11 +134,16 @@ def logistic_pipeline(scaling: Scaling, n_weight: float, c: float = 1.0, max_ite
 
 def forest_pipeline(columns: Sequence[str] = FEATURE_COLUMNS, n_trees: int = 300, max_depth: int = 8,
                     min_leaf: int = 20, seed: int = 42) -> Pipeline:
-    """Assemble raw features, then a balanced random forest on bootstrap samples."""
+    """Assemble raw features, then a balanced random forest on bootstrap samples.
+
+    ``maxMemoryInMB`` only lets each pass over the rows split more nodes at
+    once; the trees are the same as with the default.
+    """
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep")
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=n_trees, maxDepth=max_depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
+        maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler, rf])
 

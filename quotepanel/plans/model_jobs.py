@@ -11,7 +11,6 @@ reproduces the training job's predictions exactly.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 
 from pyspark.ml import PipelineModel
@@ -23,7 +22,7 @@ from quotepanel.operators import models as m
 from quotepanel.operators.features import DEFAULT_CUTOFF
 from quotepanel.plans.common import features, log, output_path
 from quotepanel.schemas import FEATURE_COLUMNS, KEY, MODEL_ORDER
-from quotepanel.session import materialize, work_dir
+from quotepanel.session import materialize, path_exists, work_dir
 from quotepanel.sources.sinks import write_csv_report, write_metrics_report
 
 MODEL = ["model"]
@@ -32,8 +31,16 @@ FOREST = dict(n_trees=300, max_depth=8, min_leaf=20, seed=42)
 
 
 def split(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The feature table with its training and holdout rows."""
-    feats = features(spark, data_dir, cutoff)
+    """The feature table with its training and holdout rows.
+
+    Once models are stored, the feature table they were trained on is read
+    back from beside them instead of being rebuilt from the landed lines.
+    """
+    home = model_home(spark, data_dir, cutoff)
+    if path_exists(spark, _done_marker(home)):
+        feats = spark.read.parquet(_stored(home, "features"))
+    else:
+        feats = features(spark, data_dir, cutoff)
     return feats, m.train_rows(feats, cutoff), m.test_rows(feats, cutoff)
 
 
@@ -52,17 +59,16 @@ def _stored(home: str, name: str) -> str:
 
 
 def _done_marker(home: str) -> str:
-    return os.path.join(home, "_COMPLETE.json")
+    return os.path.join(home, "_COMPLETE")
 
 
 def stored_models(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> dict | None:
     """The stored models and choice, or None when no complete set exists."""
     home = model_home(spark, data_dir, cutoff)
     marker = _done_marker(home)
-    if not os.path.exists(marker):
+    if not path_exists(spark, marker):
         return None
-    with open(marker) as fh:
-        meta = json.load(fh)
+    meta = spark.read.json(marker).first()
     return {
         "chosen_model": meta["chosen_model"],
         "chosen": PipelineModel.load(_stored(home, "chosen")),
@@ -138,8 +144,8 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Fit, score and compare the four models; store the report and the chosen model."""
-    feats, train, test = split(spark, data_dir, cutoff)
-    test = materialize(test)
+    feats = features(spark, data_dir, cutoff)
+    train, test = m.train_rows(feats, cutoff), materialize(m.test_rows(feats, cutoff))
     n_train, n_test = train.count(), test.count()
     log.info("train rows: %s, test rows: %s", n_train, n_test)
 
@@ -166,14 +172,15 @@ def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     results = materialize(results)
 
     home = model_home(spark, data_dir, cutoff)
+    feats.write.mode("overwrite").parquet(_stored(home, "features"))
     write_metrics_report(results, chosen, _stored(home, "metrics"))
     m.save_model(fitted.logistic, _stored(home, "logistic"))
     m.save_model(fitted.forest, _stored(home, "forest"))
     m.save_model(fitted.forest if chosen == "forest" else fitted.logistic, _stored(home, "chosen"))
     importances = spark.createDataFrame(m.feature_importances(fitted.forest), "feature string, importance double")
     write_csv_report(importances, _stored(home, "forest_importances"), [F.desc("importance"), "feature"])
-    with open(_done_marker(home), "w") as fh:
-        json.dump({"chosen_model": chosen, "train_rows": n_train, "test_rows": n_test}, fh)
+    done = spark.createDataFrame([(chosen, n_train, n_test)], "chosen_model string, train_rows long, test_rows long")
+    done.coalesce(1).write.mode("overwrite").json(_done_marker(home))
     log.info("chosen model: %s (stored under %s)", chosen, home)
     return results.select("model", "position", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
                           "roc_auc", "chosen")
