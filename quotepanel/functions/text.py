@@ -19,7 +19,9 @@ def strip_space(col: Column | str) -> Column:
 def ticker_from_path(path: Column | str) -> Column:
     """Ticker of a landed file: the last path segment without a final ``.csv``."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(F.regexp_extract(c, r"([^/]*)$", 1), r"\.csv$", "")
+    name = F.substring_index(c, "/", -1)
+    # Plain string functions rather than a regular expression: this runs on every landed line.
+    return F.when(name.endswith(".csv"), name.substr(F.lit(1), F.length(name) - F.lit(4))).otherwise(name)
 
 
 def date_text(col: Column | str) -> Column:
