@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotepanel.operators import explore, indicators
 from quotepanel.operators.features import DEFAULT_CUTOFF, feature_caps
 from quotepanel.operators.features import build_features as features_of
-from quotepanel.operators.panel import panel_counted, panel_summary, quarantine, write_panel
+from quotepanel.operators.panel import line_counts, panel_counted, panel_summary, quarantine, write_panel
 from quotepanel.plans.common import (
     CLOSE,
     MIN_ROWS,
@@ -46,10 +46,7 @@ def build_panel_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "build_panel_counted")
     panel_path, quarantine_path = output_path(root, "panel"), output_path(root, "quarantine")
     raw = lines(spark, data_dir)
-    counts = raw.transform(lambda d: d)  # the scan is shared by both outputs
-    from quotepanel.operators.panel import line_counts
-
-    quarantine(counts, line_counts(counts), MIN_ROWS).write.mode("overwrite").parquet(quarantine_path)
+    quarantine(raw, line_counts(raw), MIN_ROWS).write.mode("overwrite").parquet(quarantine_path)
     write_panel(panel_counted(raw, MIN_ROWS), panel_path)
     written = spark.read.parquet(panel_path)
     log.info("counted panel written to %s: %s", panel_path, panel_summary(written))
