@@ -77,6 +77,14 @@ def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.approx_panel_profile(panel(spark, data_dir, columns=NO_PRICES))
 
 
+HISTORY_LENGTH_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS count, avg(n_rows) AS mean, stddev_samp(n_rows) AS std, min(n_rows)::BIGINT AS min,
+       quantile_cont(n_rows, 0.25) AS q25, quantile_cont(n_rows, 0.5) AS q50,
+       quantile_cont(n_rows, 0.75) AS q75, max(n_rows)::BIGINT AS max
+FROM ({HISTORY_LENGTH_SQL})
+"""
+
+
 def history_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.history_length_summary(panel(spark, data_dir, columns=NO_PRICES))
 
@@ -115,6 +123,15 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.daily_returns(panel(spark, data_dir, columns=CLOSE))
 
 
+RETURN_LAGS_SQL = f"""
+SELECT ticker, published_date, daily_return AS return_lag_0,
+       lag(daily_return, 1) OVER w AS return_lag_1, lag(daily_return, 2) OVER w AS return_lag_2,
+       lag(daily_return, 3) OVER w AS return_lag_3, lag(daily_return, 5) OVER w AS return_lag_5
+FROM ({DAILY_RETURNS_SQL})
+WINDOW w AS (PARTITION BY ticker ORDER BY published_date)
+"""
+
+
 def return_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.return_lags(panel(spark, data_dir, columns=CLOSE))
 
@@ -139,10 +156,33 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rolling_volatility(panel(spark, data_dir, columns=CLOSE))
 
 
+RELATIVE_VOLUME_SQL = f"""
+SELECT ticker, published_date,
+       CASE WHEN count(volume) OVER w5 = 5 AND avg(volume) OVER w5 <> 0 THEN volume / avg(volume) OVER w5 END
+           AS relative_volume_5,
+       CASE WHEN count(volume) OVER w10 = 10 AND avg(volume) OVER w10 <> 0 THEN volume / avg(volume) OVER w10 END
+           AS relative_volume_10,
+       CASE WHEN count(volume) OVER w20 = 20 AND avg(volume) OVER w20 <> 0 THEN volume / avg(volume) OVER w20 END
+           AS relative_volume
+FROM ({PANEL_SQL})
+WINDOW w5 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w10 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.relative_volume(panel(spark, data_dir, columns=("volume",)))
 
 
+TODAY_DIRECTION_SQL = f"""
+SELECT ticker, published_date,
+       CASE WHEN prev_close IS NULL OR close IS NULL THEN NULL WHEN close > prev_close THEN 1 ELSE 0 END
+           AS today_direction
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY published_date) AS prev_close FROM ({PANEL_SQL}))
+"""
+
+
 def today_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.today_direction(panel(spark, data_dir, columns=CLOSE))
 
@@ -162,6 +202,12 @@ def corporate_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.corporate_action_flags(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
 
+EXTREME_MOVES_SQL = f"""
+SELECT ticker, published_date, close, daily_return FROM ({DAILY_RETURNS_SQL})
+WHERE abs(daily_return) > 0.25
+"""
+
+
 def extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.extreme_moves(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
@@ -177,6 +223,16 @@ def extreme_move_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.extreme_move_share(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
 
+TOP_EXTREME_MOVES_SQL = f"""
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY daily_return DESC, ticker, published_date)::INT AS rank,
+           ticker, published_date, close, daily_return
+    FROM ({EXTREME_MOVES_SQL})
+)
+WHERE rank <= 10
+"""
+
+
 def top_extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.top_extreme_moves(panel(spark, data_dir, columns=CLOSE), threshold=0.25, k=10)
 
