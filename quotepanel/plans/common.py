@@ -61,28 +61,31 @@ def output_path(root: str, name: str) -> str:
 # DuckDB SQL over the landed tables (registered as views by name) stating
 # what the panel is: tickers from file names, strictly parsed padded dates,
 # NaN prices as NULL, and per ticker and day the line with the largest
-# line_id.  The query SQL beside each job builds on these two.
+# line_id.  The query SQL beside each job builds on these.
 _EDGE = r"[\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}\p{Z}]"
-FULL_PANEL_SQL = rf"""
+LANDED_LINES_SQL = rf"""
+SELECT line_id, ticker, landed_at,
+       CASE WHEN regexp_full_match(date_text, '\d{{4}}-\d{{2}}-\d{{2}}')
+            THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS published_date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       volume
+FROM (
+    SELECT *,
+           regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') AS ticker,
+           nullif(regexp_replace(published_date, '^{_EDGE}+|{_EDGE}+$', '', 'g'), '') AS date_text
+    FROM price_lines
+)
+"""
+VALID_LINES_SQL = f"""
+SELECT * FROM ({LANDED_LINES_SQL}) WHERE published_date IS NOT NULL
+"""
+FULL_PANEL_SQL = f"""
 SELECT ticker, published_date, open, high, low, close, volume, line_id FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, published_date ORDER BY line_id DESC) AS _rn
-    FROM (
-        SELECT line_id, ticker,
-               CASE WHEN regexp_full_match(date_text, '\d{{4}}-\d{{2}}-\d{{2}}')
-                    THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS published_date,
-               CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-               CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-               CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-               CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-               volume
-        FROM (
-            SELECT *,
-                   regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') AS ticker,
-                   nullif(regexp_replace(published_date, '^{_EDGE}+|{_EDGE}+$', '', 'g'), '') AS date_text
-            FROM price_lines
-        )
-    )
-    WHERE published_date IS NOT NULL
+    FROM ({VALID_LINES_SQL})
 )
 WHERE _rn = 1
 """

@@ -58,10 +58,27 @@ def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False, columns=CLOSE))
 
 
+FORECAST_ERROR_BREAKDOWN_SQL = f"""
+SELECT model_version, error_type, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_version) AS share
+FROM ({FORECAST_OUTCOMES_SQL})
+GROUP BY model_version, error_type
+"""
+
+
 def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.error_breakdown(outcomes_of(spark, data_dir), VERSION)
 
 
+FORECAST_ACCURACY_BY_TICKER_SQL = f"""
+SELECT model_version, ticker, count(*)::BIGINT AS n_rows,
+       avg(CASE WHEN predicted_up = target_up THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({FORECAST_OUTCOMES_SQL})
+GROUP BY model_version, ticker
+HAVING count(*) >= 100
+"""
+
+
 def accuracy_by_ticker(spark: SparkSession, data_dir: str, min_rows: int = 100) -> DataFrame:
     return ev.accuracy_by_ticker(outcomes_of(spark, data_dir), VERSION, min_rows)
 
@@ -136,5 +153,15 @@ def forecast_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return ev.accuracy_histogram(accuracy_by_ticker(spark, data_dir), VERSION, bins=25)
 
 
+DAILY_FORECAST_ACCURACY_SQL = f"""
+SELECT model_version, as_of_date, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE predicted_up = 1)::BIGINT AS n_predicted_up,
+       count(*) FILTER (WHERE target_up = 1)::BIGINT AS n_actual_up,
+       avg(CASE WHEN predicted_up = target_up THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({FORECAST_OUTCOMES_SQL})
+GROUP BY model_version, as_of_date
+"""
+
+
 def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.daily_accuracy(outcomes_of(spark, data_dir), "as_of_date", VERSION)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators import ingest
-from quotepanel.plans.common import lines, log, output_path
+from quotepanel.plans.common import LANDED_LINES_SQL, VALID_LINES_SQL, lines, log, output_path
 from quotepanel.session import work_dir
 from quotepanel.sources.manifest import clean_ticker_lines, manifest_tickers, write_ticker_list
 from quotepanel.sources.sinks import write_csv_report, write_text_lines
@@ -73,13 +73,50 @@ def ticker_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+RESTATEMENT_REPORT_SQL = f"""
+SELECT ticker, published_date, count(*)::BIGINT AS n_lines,
+       (count(DISTINCT close) + max(CASE WHEN close IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_closes,
+       min(first_close) AS first_close, min(final_close) AS final_close
+FROM (
+    SELECT ticker, published_date, close,
+           first_value(close) OVER w AS first_close, last_value(close) OVER w AS final_close
+    FROM ({VALID_LINES_SQL})
+    WINDOW w AS (PARTITION BY ticker, published_date ORDER BY line_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+GROUP BY ticker, published_date
+HAVING n_closes >= 2
+"""
+
+
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.restatement_report(lines(spark, data_dir))
 
 
+LATE_LINES_SQL = f"""
+SELECT line_id, ticker, published_date, prior_max_date, landed_at FROM (
+    SELECT *,
+           row_number() OVER (PARTITION BY ticker, published_date ORDER BY line_id) AS _nth,
+           max(published_date) OVER (PARTITION BY ticker ORDER BY line_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_date
+    FROM ({VALID_LINES_SQL})
+)
+WHERE _nth = 1 AND published_date < prior_max_date
+"""
+
+
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.late_lines(lines(spark, data_dir))
 
 
+LANDING_FRESHNESS_SQL = f"""
+SELECT ticker, max(landed_at) AS last_landed_at, count(DISTINCT landed_at)::BIGINT AS n_fetches,
+       count(*)::BIGINT AS n_lines, max(published_date) AS last_date,
+       (CAST(max(landed_at) AS DATE) - max(published_date))::INT AS lag_days
+FROM ({LANDED_LINES_SQL})
+GROUP BY ticker
+"""
+
+
 def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landing_freshness(lines(spark, data_dir))

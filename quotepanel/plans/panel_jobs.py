@@ -108,6 +108,11 @@ def history_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.history_length_histogram(panel(spark, data_dir, columns=NO_PRICES), bins=30)
 
 
+PRICE_HISTORY_SQL = f"""
+SELECT ticker, published_date, close FROM ({PANEL_SQL}) WHERE ticker IN ('KXRB')
+"""
+
+
 def price_history(spark: SparkSession, data_dir: str, tickers=("KXRB",)) -> DataFrame:
     return explore.price_history(panel(spark, data_dir, columns=CLOSE), tickers)
 
