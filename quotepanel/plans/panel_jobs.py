@@ -15,6 +15,7 @@ from quotepanel.operators.features import build_features as features_of
 from quotepanel.operators.panel import line_counts, panel_counted, panel_summary, quarantine, write_panel
 from quotepanel.plans.common import (
     CLOSE,
+    FULL_PANEL_SQL,
     MIN_ROWS,
     NO_PRICES,
     PANEL_SQL,
@@ -203,6 +204,12 @@ def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.next_day_target(panel(spark, data_dir, columns=CLOSE))
 
 
+CORPORATE_ACTION_FLAGS_SQL = f"""
+SELECT ticker, published_date, daily_return, coalesce(abs(daily_return) > 0.25, false) AS is_corporate_action
+FROM ({DAILY_RETURNS_SQL})
+"""
+
+
 def corporate_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.corporate_action_flags(panel(spark, data_dir, columns=CLOSE), threshold=0.25)
 
@@ -271,6 +278,24 @@ def time_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.time_split_counts(features(spark, data_dir), DEFAULT_CUTOFF)
 
 
+MOMENTUM_ACCURACY_BY_TICKER_SQL = f"""
+SELECT ticker, count(*)::BIGINT AS n_rows,
+       avg(CASE WHEN today_direction = target_up THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM (
+    SELECT ticker, published_date,
+           CASE WHEN lag(close) OVER w IS NULL OR close IS NULL THEN NULL
+                WHEN close > lag(close) OVER w THEN 1 ELSE 0 END AS today_direction,
+           CAST(lead(close) OVER w > close AS INT) AS target_up
+    FROM ({FULL_PANEL_SQL})
+    WHERE ticker IN (SELECT ticker FROM ({FULL_PANEL_SQL}) GROUP BY ticker HAVING count(*) >= {MIN_ROWS})
+    WINDOW w AS (PARTITION BY ticker ORDER BY published_date)
+)
+WHERE published_date >= DATE '{DEFAULT_CUTOFF}' AND today_direction IS NOT NULL AND target_up IS NOT NULL
+GROUP BY ticker
+HAVING count(*) >= 100
+"""
+
+
 def momentum_accuracy_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     full = panel(spark, data_dir, qualify=False, columns=CLOSE)
     return explore.momentum_accuracy_by_ticker(full, MIN_ROWS, DEFAULT_CUTOFF, 100)
