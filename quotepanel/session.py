@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +12,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it, so every
-    executor and a restarted driver see the same files.  The setting must be
-    made by whoever starts the session; a machine-local folder would not
-    survive the loss of that machine.
+    executor and a restarted driver see the same files.  Whoever starts the
+    session names the folder; a machine-local one would not survive the loss
+    of that machine, so there is no fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        # A single-machine session has no cluster to share files with, so a
-        # private scratch folder is as reliable as any other.
-        root = tempfile.mkdtemp(prefix="quotepanel-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -53,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the work folder of ``name`` and read it back.
+
+    Like a checkpoint it cuts the lineage, and later reads scan only the
+    columns they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
