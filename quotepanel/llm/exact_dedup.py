@@ -124,11 +124,11 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     directory = grow_directory(loads, bucket_bytes)
 
     id_type = rows.schema["id"].dataType
-    entry_type = (StructType().add("bucket", "int").add("hash", "long").add("entry", "long")
+    entry_type = (StructType().add("bucket", "integer").add("hash", "long").add("entry", "long")
                   .add("text", "string").add("ids", ArrayType(id_type)))
     index = stored(rows.mapInArrow(_entries(directory), entry_type)
                    .withColumn("text_sha256", F.sha2("text", 256)), "exact_dedup/index")
-    linked_type = (StructType().add("hash", "long").add("link", "int").add("entry", "long")
+    linked_type = (StructType().add("hash", "long").add("link", "integer").add("entry", "long")
                    .add("text_sha256", "string").add("ids", ArrayType(id_type)))
     linked = stored(index.repartition("bucket").sortWithinPartitions("hash").mapInArrow(_chain, linked_type),
                     "exact_dedup/linked")

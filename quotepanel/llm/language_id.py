@@ -31,6 +31,9 @@ PIECE_BYTES = 256
 BLOCK_BYTES = 4096
 LEVEL = 6
 MIN_MATCH = 4
+#: Follows every block.  It costs next to nothing, but without it the encoder
+#: would store very short texts uncompressed, at one size for all languages.
+FILLER = bytes(128)
 #: Code-length difference, in bytes, that counts as one natural-log unit of evidence.
 BYTES_PER_NAT = 2.0
 #: Decisions with a lower score are not accepted.
@@ -86,7 +89,7 @@ class LanguageEncoder:
 
     def sizes(self, text: str) -> np.ndarray:
         body = text.lower().encode("utf-8", "replace")
-        blocks = [body[i:i + BLOCK_BYTES] for i in range(0, len(body), BLOCK_BYTES)]
+        blocks = [body[i:i + BLOCK_BYTES] + FILLER for i in range(0, len(body), BLOCK_BYTES)]
         return np.array([sum(len(c.compress(b)) for b in blocks) for c in self._compressors], dtype=float)
 
     def classify(self, text: str | None) -> tuple[str, float]:
