@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from quotepanel.llm.rows import ascii_lower, remove_matching
+from quotepanel.llm.rows import ascii_lower, broadcast_if_small, remove_matching
 from quotepanel.session import stored
 
 #: Hash bits of the finest prefix; the directory never has more than 2**PREFIX_BITS entries.
@@ -152,6 +152,7 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     keys = [docs[doc_id], F.sha2(ascii_lower(docs[text]), 256)]
     unique = remove_matching(docs, verdicts.select(doc_id, "text_sha256"), keys)
     # Of a kept row that is repeated with its id, one copy comes back.
-    again = verdicts.where("kept").select(F.col(doc_id).alias("_id"), F.col("text_sha256").alias("_sha"))
+    again = broadcast_if_small(
+        verdicts.where("kept").select(F.col(doc_id).alias("_id"), F.col("text_sha256").alias("_sha")))
     repeated = docs.join(again, keys[0].eqNullSafe(again["_id"]) & (keys[1] == again["_sha"]))
     return unique.unionByName(repeated.dropDuplicates(["_id", "_sha"]).select(*docs.columns))

@@ -43,6 +43,11 @@ def sample_by_class(rows: DataFrame, label: str, text: str, per_class: int) -> l
     return [(r["_label"], r["_text"]) for r in picked]
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table, marked for broadcast if it has at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def remove_matching(rows: DataFrame, dropped: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """``rows`` without those whose ``keys`` equal a row of ``dropped`` (null equals null).
 
@@ -50,9 +55,7 @@ def remove_matching(rows: DataFrame, dropped: DataFrame, keys: Sequence[Column])
     ``dropped``, which must be a stored table since it is counted first.
     """
     names = [f"_drop{i}" for i in range(len(keys))]
-    dropped = dropped.toDF(*names)
-    if dropped.count() <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
+    dropped = broadcast_if_small(dropped.toDF(*names))
     match = None
     for key, name in zip(keys, names, strict=True):
         same = key.eqNullSafe(dropped[name])
