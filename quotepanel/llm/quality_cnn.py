@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotepanel.llm.rows import sample_by_class
+from quotepanel.llm.rows import sample_labelled
 
 #: Labelled texts read per class for training, and chunks used of each.
 TEXTS_PER_CLASS = 1000
@@ -132,17 +132,17 @@ def train(examples: list[tuple[int, str]], seed: int = 7) -> ByteNetwork:
     return net
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
-                per_class: int = TEXTS_PER_CLASS) -> ByteNetwork:
-    """Train on at most ``per_class`` texts of each 0/1 ``label``.
+def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                label: str = "quality", per_class: int = TEXTS_PER_CLASS) -> ByteNetwork:
+    """Train on at most ``per_class`` of ``docs`` for each 0/1 label in ``labels``.
 
     Batches are balanced; the last layer is then set to the classes' true
     odds.  With one class only, every text gets that class's smoothed share.
     """
-    rows = labelled.where(F.col(label).isin(0, 1))
-    size = {0: 0, 1: 0} | {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    if size[0] and size[1]:
-        net = train(sample_by_class(rows, label, text, per_class))
+    examples, size = sample_labelled(docs, labels, label, per_class, doc_id, text)
+    size = {0: 0, 1: 0} | size
+    if {y for y, _ in examples} == {0, 1}:
+        net = train(examples)
     else:
         net = ByteNetwork.fresh()
         net.last[:] = 0

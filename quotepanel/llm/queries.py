@@ -25,13 +25,6 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 TOXIC_FROM, GOOD_FROM = 0.3, 0.5
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents that are not held out; one label per document."""
-    labels = (read_table(spark, data_dir, "labels").where(fold(F.col("doc_id"), folds) != held_out)
-              .groupBy("doc_id").agg(F.max(label).alias(label)))
-    return read_table(spark, data_dir, "documents").join(labels, "doc_id").select("text", label)
-
-
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select(
@@ -59,9 +52,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = labelled_documents(spark, data_dir, "toxic", TOXICITY_FOLDS, TOXICITY_HELD_OUT)
-    scored = docs.withColumn("found", toxicity_column(F.col("text"), fit_toxicity(labelled, docs)))
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = fit_toxicity(docs, labels.where(fold(F.col("doc_id"), TOXICITY_FOLDS) != TOXICITY_HELD_OUT))
+    scored = docs.select("doc_id", toxicity_column(F.col("text"), model).alias("found"))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), TOXICITY_FOLDS) == TOXICITY_HELD_OUT).alias("held_out"), "found.score",
         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), "found.evidence")
@@ -69,8 +62,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled documents that are not held out."""
-    net = fit_quality(labelled_documents(spark, data_dir, "quality", QUALITY_FOLDS, QUALITY_HELD_OUT))
-    scored = read_table(spark, data_dir, "documents").withColumn("score", quality_column(F.col("text"), net))
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    net = fit_quality(docs, labels.where(fold(F.col("doc_id"), QUALITY_FOLDS) != QUALITY_HELD_OUT))
+    scored = docs.select("doc_id", quality_column(F.col("text"), net).alias("score"))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

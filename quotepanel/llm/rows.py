@@ -43,6 +43,25 @@ def sample_by_class(rows: DataFrame, label: str, text: str, per_class: int) -> l
     return [(r["_label"], r["_text"]) for r in picked]
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
+                    doc_id: str = "doc_id", text: str = "text") -> tuple[list[tuple], dict]:
+    """At most ``per_class`` documents of each 0/1 ``label``, as (label, text), and the size of each class.
+
+    ``labels`` has ids and labels; other labels are passed over, and of several
+    for one id the largest counts.  The choice by a hash of the id needs the
+    labels alone, and only the chosen documents' texts leave the scan of
+    ``docs``; of rows that share an id the smallest text is taken.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("_label"))
+    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    by_class = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
+    chosen = known.withColumn("_rank", F.row_number().over(by_class)).where(F.col("_rank") <= per_class)
+    picked = (docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+              .join(F.broadcast(chosen), "_id").groupBy("_label", "_rank").agg(F.min("_text").alias("_text"))
+              .orderBy("_label", "_rank").collect())
+    return [(r["_label"], r["_text"]) for r in picked], sizes
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, a stored table, marked for broadcast if it has at most ``BROADCAST_ROWS``."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

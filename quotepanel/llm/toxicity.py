@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotepanel.llm.rows import sample_by_class
+from quotepanel.llm.rows import sample_labelled
 
 #: Labelled texts read per class; they are the examples.
 EXAMPLES_PER_CLASS = 1500
@@ -180,16 +180,14 @@ def document_frequencies(docs: DataFrame, text: str, terms: list[str]) -> np.nda
     return total
 
 
-def fit_toxicity(labelled: DataFrame, docs: DataFrame, text: str = "text", label: str = "toxic",
-                 per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
-    """Learn from ``labelled`` (text and a 0/1 label); term rarity comes from all of ``docs``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 label: str = "toxic", per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
+    """Learn from the documents in ``labels`` (ids and a 0/1 label); term rarity comes from all of ``docs``.
 
-    At most ``per_class`` texts of each label become examples; they are
-    weighted so that the classes keep their shares of ``labelled``.
+    At most ``per_class`` documents of each label become examples; they are
+    weighted so that the classes keep their shares of ``labels``.
     """
-    rows = labelled.where(F.col(label).isin(0, 1))
-    shares = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    examples = sample_by_class(rows, label, text, per_class)
+    examples, shares = sample_labelled(docs, labels, label, per_class, doc_id, text)
     taken = Counter(y for y, _ in examples)
     terms = telling_terms(examples) if len(taken) == 2 else []
     rarity = np.log((docs.count() + 1) / (document_frequencies(docs, text, terms) + 1)) + 1 if terms else np.ones(0)
