@@ -137,8 +137,8 @@ def roc_auc(
     higher.  Computed as ``sum(pos_s * (neg_below_s + neg_s / 2)) / (P * N)``
     over distinct scores ``s``, so no pairs are formed.  Returns
     ``group_cols``, ``n_pos``, ``n_neg`` and ``roc_auc`` (NULL without both
-    classes).  Rows with a NULL label are ignored; rows with a NULL score are
-    counted in ``n_pos``/``n_neg`` but take no part in the area.
+    classes).  Rows with a NULL label are ignored; a row with a NULL score
+    counts among all pairs but never scores higher.
     """
     g = list(group_cols)
     lab = F.col(label_col)
@@ -154,18 +154,16 @@ def roc_auc(
     ranked = running_totals(scored, g, "_s", ["_neg"], n_ranges)
     area = ranked.groupBy(*g).agg(
         F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
     )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                 F.coalesce(F.col("_num"), F.lit(0.0)) / (F.col("n_pos").cast("double") * F.col("n_neg")))
     if g:
         return sizes.join(area, g, "left").select(*g, "n_pos", "n_neg", auc.alias("roc_auc"))
     # One group: both sides are single-row aggregates.
     size_row, area_row = sizes.first(), area.first()
     spark = df.sparkSession
     one = spark.createDataFrame(
-        [(size_row["n_pos"], size_row["n_neg"], area_row["_num"] if area_row else None,
-          area_row["_p"] if area_row else None, area_row["_n"] if area_row else None)],
-        "n_pos long, n_neg long, _num double, _p long, _n long",
+        [(size_row["n_pos"], size_row["n_neg"], area_row["_num"] if area_row else None)],
+        "n_pos long, n_neg long, _num double",
     )
     return one.select("n_pos", "n_neg", auc.alias("roc_auc"))

@@ -57,7 +57,7 @@ def accuracy_by_ticker(scored: DataFrame, group_cols: Sequence[str] = ("model_ve
     g = list(group_cols)
     per = scored.groupBy(*g, "ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(hit()).alias("accuracy"))
     return per.where(F.col("n_rows") >= min_rows).select(*g, "ticker", F.col("n_rows").cast("long"), "accuracy") \
-        .orderBy(*g, F.desc("accuracy"), "ticker")
+        .orderBy(F.desc("accuracy"), "ticker", *g)
 
 
 def accuracy_spread(per_ticker: DataFrame, group_cols: Sequence[str] = ("model_version",)) -> DataFrame:

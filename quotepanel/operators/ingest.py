@@ -133,5 +133,5 @@ def audit_tally(audit: DataFrame) -> DataFrame:
 
 def retry_worklist(expected: DataFrame, lines: DataFrame) -> DataFrame:
     """Expected tickers with no landed line yet (anti join, case-sensitive)."""
-    landed = tag_lines(lines).select("ticker")
+    landed = landed_counts(lines).select("ticker")
     return expected.select("ticker").distinct().join(landed, "ticker", "left_anti").orderBy("ticker")

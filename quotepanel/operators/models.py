@@ -9,6 +9,7 @@ so a saved model is loaded and applied as one unit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from quotepanel.schemas import FEATURE_COLUMNS, KEY
 
 LABEL = "target_up"
 SCALED_PREFIX = "z_"
+#: Training rows in a partition, about 10 MB of features.
+ROWS_PER_PARTITION = 50_000
 
 
 def train_rows(features: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -161,14 +164,15 @@ def fit_models(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, n_tre
                fit_logistic: bool = True) -> Fitted:
     """Fit both models on the same weighted training rows.
 
-    The rows are given a fixed partitioning and order first, so the forest's
-    seeded sampling repeats from run to run.
+    The rows are given a partitioning and order that depend on the data alone,
+    so the forest's seeded sampling repeats from run to run and cluster to
+    cluster, and partitions don't grow with the table.
     """
     counts = label_counts(train)
-    weighted = with_weights(train, counts).repartition(max(1, train.sparkSession.sparkContext.defaultParallelism),
-                                                       *KEY).sortWithinPartitions(*KEY)
-    scaling = fit_scaling(train, columns)
     n_weight = float(sum(counts.values()))
+    partitions = max(1, math.ceil(n_weight / ROWS_PER_PARTITION))
+    weighted = with_weights(train, counts).repartition(partitions, *KEY).sortWithinPartitions(*KEY)
+    scaling = fit_scaling(train, columns)
     logistic = logistic_pipeline(scaling, n_weight).fit(weighted) if fit_logistic else None
     forest = forest_pipeline(columns, n_trees, max_depth, min_leaf, seed).fit(weighted) if fit_forest else None
     return Fitted(scaling, logistic, forest, counts)

@@ -1,17 +1,19 @@
 """Jobs that train, compare, store and apply the direction models.
 
 Training rows are feature rows dated before the cutoff with a known label;
-labelled rows from the cutoff on are the holdout.  ``train_and_compare``
-fits both classifiers once, keeps the one with the higher holdout AUC (the
-forest wins ties) and stores it, with its scaling, under the session's shared
-work folder.  The scoring jobs load that stored pipeline, so a fresh session
-reproduces the training job's predictions exactly.
+labelled rows from the cutoff on are the holdout.  Every job builds its
+feature rows from the landed tables it is given.  ``train_and_compare`` fits
+both classifiers, keeps the one with the higher holdout AUC (the forest wins
+ties) and stores it, with its scaling, in a folder of its own, which it
+publishes last; the scoring jobs load the newest published model.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,55 +29,38 @@ from quotepanel.sources.sinks import write_csv_report, write_metrics_report
 
 MODEL = ["model"]
 MIN_TICKER_ROWS = 100
+#: Below a model home: one small file for each complete run, so a run counts as soon as its file is there.
+PUBLISHED = "published"
+PUBLICATION = "run string, published_at timestamp, chosen_model string, train_rows long, test_rows long"
 FOREST = dict(n_trees=300, max_depth=8, min_leaf=20, seed=42)
 
 
 def split(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The feature table with its training and holdout rows.
-
-    Once models are stored, the feature table they were trained on is read
-    back from beside them instead of being rebuilt from the landed lines.
-    """
-    home = model_home(spark, data_dir, cutoff)
-    if path_exists(spark, _done_marker(home)):
-        feats = spark.read.parquet(_stored(home, "features"))
-    else:
-        feats = features(spark, data_dir, cutoff)
+    """The feature table of the landed lines with its training and holdout rows."""
+    feats = features(spark, data_dir, cutoff)
     return feats, m.train_rows(feats, cutoff), m.test_rows(feats, cutoff)
 
 
 def model_home(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> str:
-    """Where the stored models of one data folder and cutoff live.
-
-    A stable folder under the shared work root, so every job of a session
-    and later sessions with the same root find the same models.
-    """
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{cutoff}|{sorted(FOREST.items())}".encode()).hexdigest()[:16]
+    """Where the training runs of one data folder, cutoff and forest setting are stored."""
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{cutoff}|{sorted(FOREST.items())}".encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark, "models", fresh=False), tag)
 
 
-def _stored(home: str, name: str) -> str:
-    return os.path.join(home, name)
-
-
-def _done_marker(home: str) -> str:
-    return os.path.join(home, "_COMPLETE")
+def published_run(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> str | None:
+    """Folder of the newest complete training run, if there is one."""
+    listing = os.path.join(model_home(spark, data_dir, cutoff), PUBLISHED)
+    if not path_exists(spark, listing):
+        return None
+    newest = spark.read.schema(PUBLICATION).json(listing).orderBy(F.desc("published_at"), F.desc("run")).first()
+    return newest["run"] if newest else None
 
 
-def stored_models(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> dict | None:
-    """The stored models and choice, or None when no complete set exists."""
-    home = model_home(spark, data_dir, cutoff)
-    marker = _done_marker(home)
-    if not path_exists(spark, marker):
-        return None
-    meta = spark.read.json(marker).first()
-    return {
-        "chosen_model": meta["chosen_model"],
-        "chosen": PipelineModel.load(_stored(home, "chosen")),
-        "forest": PipelineModel.load(_stored(home, "forest")),
-        "logistic": PipelineModel.load(_stored(home, "logistic")),
-        "home": home,
-    }
+def stored_model(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> PipelineModel:
+    """The newest published chosen model; without one, a training run comes first."""
+    if published_run(spark, data_dir, cutoff) is None:
+        train_and_compare(spark, data_dir, cutoff)
+    return m.load_model(os.path.join(published_run(spark, data_dir, cutoff), "chosen"))
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,30 +100,23 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.class_weights(train)
 
 
-def _fitted(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> dict:
-    """Stored models if present, else the result of a full comparison run."""
-    stored = stored_models(spark, data_dir, cutoff)
-    if stored is None:
-        train_and_compare(spark, data_dir, cutoff)
-        stored = stored_models(spark, data_dir, cutoff)
-    return stored
-
-
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the balanced, L2-penalised logistic model, then the intercept."""
-    model = _fitted(spark, data_dir)["logistic"]
+    _, train, _ = split(spark, data_dir)
+    model = m.fit_models(train, FEATURE_COLUMNS, fit_forest=False).logistic
     return spark.createDataFrame(m.logistic_coefficients(model), "term string, coefficient double")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's holdout scores."""
-    _, _, test = split(spark, data_dir)
-    model = _fitted(spark, data_dir)["forest"]
+    _, train, test = split(spark, data_dir)
+    model = m.fit_models(train, FEATURE_COLUMNS, fit_logistic=False, **FOREST).forest
     return m.score(model, test, keep=["target_up"]).select(*KEY, "target_up", "predicted_up", "predicted_proba")
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _fitted(spark, data_dir)["forest"]
+    _, train, _ = split(spark, data_dir)
+    model = m.fit_models(train, FEATURE_COLUMNS, fit_logistic=False, **FOREST).forest
     return spark.createDataFrame(m.feature_importances(model), "feature string, importance double")
 
 
@@ -172,16 +150,14 @@ def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     results = materialize(results)
 
     home = model_home(spark, data_dir, cutoff)
-    feats.write.mode("overwrite").parquet(_stored(home, "features"))
-    write_metrics_report(results, chosen, _stored(home, "metrics"))
-    m.save_model(fitted.logistic, _stored(home, "logistic"))
-    m.save_model(fitted.forest, _stored(home, "forest"))
-    m.save_model(fitted.forest if chosen == "forest" else fitted.logistic, _stored(home, "chosen"))
+    run = os.path.join(home, uuid.uuid4().hex)
+    write_metrics_report(results, chosen, os.path.join(run, "metrics"))
+    m.save_model(fitted.forest if chosen == "forest" else fitted.logistic, os.path.join(run, "chosen"))
     importances = spark.createDataFrame(m.feature_importances(fitted.forest), "feature string, importance double")
-    write_csv_report(importances, _stored(home, "forest_importances"), [F.desc("importance"), "feature"])
-    done = spark.createDataFrame([(chosen, n_train, n_test)], "chosen_model string, train_rows long, test_rows long")
-    done.coalesce(1).write.mode("overwrite").json(_done_marker(home))
-    log.info("chosen model: %s (stored under %s)", chosen, home)
+    write_csv_report(importances, os.path.join(run, "forest_importances"), [F.desc("importance"), "feature"])
+    done = spark.createDataFrame([(run, datetime.now(timezone.utc), chosen, n_train, n_test)], PUBLICATION)
+    done.coalesce(1).write.mode("append").json(os.path.join(home, PUBLISHED))
+    log.info("chosen model: %s (stored under %s)", chosen, run)
     return results.select("model", "position", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
                           "roc_auc", "chosen")
 
@@ -189,7 +165,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
 def scored_holdout(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Holdout rows scored by the stored chosen model, with error types."""
     _, _, test = split(spark, data_dir, cutoff)
-    model = _fitted(spark, data_dir, cutoff)["chosen"]
+    model = stored_model(spark, data_dir, cutoff)
     scored = m.score(model, test, keep=["target_up", "volatility_20"])
     return ev.label_errors(scored)
 
@@ -210,17 +186,15 @@ def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored chosen pipeline in a new session and score the holdout."""
-    _fitted(spark, data_dir)
+    stored_model(spark, data_dir)
     fresh = spark.newSession()
-    home = model_home(fresh, data_dir)
-    model = PipelineModel.load(_stored(home, "chosen"))
     _, _, test = split(fresh, data_dir)
-    return m.score(model, test).select(*KEY, "predicted_up", "predicted_proba")
+    return m.score(stored_model(fresh, data_dir), test).select(*KEY, "predicted_up", "predicted_proba")
 
 
 def latest_prediction(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
     feats, _, _ = split(spark, data_dir)
-    return m.latest_prediction(_fitted(spark, data_dir)["chosen"], feats, tickers)
+    return m.latest_prediction(stored_model(spark, data_dir), feats, tickers)
 
 
 __all__ = [

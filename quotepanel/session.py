@@ -61,3 +61,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The last, by name, of the folders below ``path`` whose writing was completed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hpath):
+        return None
+    names = sorted((entry.getPath().getName() for entry in files.listStatus(hpath)), reverse=True)
+    done = (os.path.join(path, name) for name in names)
+    return next((p for p in done if path_exists(spark, os.path.join(p, "_SUCCESS"))), None)
