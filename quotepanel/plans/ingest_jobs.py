@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotepanel.operators import ingest
 from quotepanel.plans.common import LANDED_LINES_SQL, VALID_LINES_SQL, lines, log, output_path
 from quotepanel.session import work_dir
-from quotepanel.sources.manifest import clean_ticker_lines, manifest_tickers, write_ticker_list
+from quotepanel.sources.manifest import clean_ticker_lines, manifest_tickers, read_manifest_json, write_ticker_list
 from quotepanel.sources.sinks import write_csv_report, write_text_lines
 from quotepanel.sources.tables import read_table
 
@@ -18,9 +18,17 @@ def expected_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers of the file listing, written as a text list and read back."""
-    tickers = manifest_tickers(read_table(spark, data_dir, "repo_tree"))
+    return stored_ticker_list(spark, read_table(spark, data_dir, "repo_tree"))
+
+
+def json_ticker_list(spark: SparkSession, listing_path: str) -> DataFrame:
+    """The same from the listing's JSON document, as the hosting service delivers it."""
+    return stored_ticker_list(spark, read_manifest_json(spark, listing_path))
+
+
+def stored_ticker_list(spark: SparkSession, tree: DataFrame) -> DataFrame:
     path = output_path(work_dir(spark, "manifest_ticker_list"), "tickers.txt")
-    write_ticker_list(tickers, path)
+    write_ticker_list(manifest_tickers(tree), path)
     return spark.read.text(path).withColumnRenamed("value", "ticker")
 
 

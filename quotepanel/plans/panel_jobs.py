@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotepanel.operators import explore, indicators
 from quotepanel.operators.features import DEFAULT_CUTOFF, feature_caps
 from quotepanel.operators.features import build_features as features_of
-from quotepanel.operators.panel import line_counts, panel_counted, panel_summary, quarantine, write_panel
+from quotepanel.operators.panel import (
+    line_counts,
+    panel_counted,
+    panel_from_lines,
+    panel_summary,
+    quarantine,
+    write_panel,
+)
 from quotepanel.plans.common import (
     CLOSE,
     FULL_PANEL_SQL,
@@ -28,15 +35,24 @@ from quotepanel.plans.common import (
     summary,
 )
 from quotepanel.session import work_dir
+from quotepanel.sources.csv_landing import read_price_csvs
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the qualified panel, quarantine bad dates, write both, report the panel."""
-    root = work_dir(spark, "build_panel")
+    return panel_of_lines(spark, lines(spark, data_dir), summary(spark, data_dir), "build_panel")
+
+
+def build_panel_from_csv(spark: SparkSession, csv_folder: str, ticker_summary: DataFrame) -> DataFrame:
+    """The panel of a folder of per-company CSV files, one file for each ticker."""
+    return panel_of_lines(spark, read_price_csvs(spark, csv_folder), ticker_summary, "build_panel_from_csv")
+
+
+def panel_of_lines(spark: SparkSession, raw: DataFrame, ticker_summary: DataFrame, job: str) -> DataFrame:
+    root = work_dir(spark, job)
     panel_path, quarantine_path = output_path(root, "panel"), output_path(root, "quarantine")
-    raw, summ = lines(spark, data_dir), summary(spark, data_dir)
-    quarantine(raw, summ, MIN_ROWS).write.mode("overwrite").parquet(quarantine_path)
-    write_panel(panel(spark, data_dir), panel_path)
+    quarantine(raw, ticker_summary, MIN_ROWS).write.mode("overwrite").parquet(quarantine_path)
+    write_panel(panel_from_lines(raw, ticker_summary, MIN_ROWS), panel_path)
     written = spark.read.parquet(panel_path)
     log.info("panel written to %s: %s", panel_path, panel_summary(written))
     return written

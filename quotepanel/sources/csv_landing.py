@@ -17,15 +17,17 @@ from pyspark.sql import types as T
 
 from quotepanel.schemas import PRICE_LINE_SCHEMA
 
-# Header names of the price files, each mapped to the line column it fills.
+# Header names of the price files in lower case, each mapped to the line column it fills.
 HEADER_COLUMNS = {
-    "Date": "published_date",
-    "Open": "open",
-    "High": "high",
-    "Low": "low",
-    "Close": "close",
-    "Volume": "volume",
+    "date": "published_date",
+    "published_date": "published_date",
+    "open": "open",
+    "high": "high",
+    "low": "low",
+    "close": "close",
+    "volume": "volume",
 }
+REQUIRED = ("published_date", "close")
 
 
 def header_layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -35,7 +37,7 @@ def header_layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
     result has one small row per file.
     """
     heads = (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("b"),
                 F.monotonically_increasing_id().alias("_i"))
         .where(F.col("b") == 0)
@@ -51,27 +53,30 @@ def header_layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
 def read_price_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Landed lines of every CSV file under ``path``, with the ``price_lines`` columns.
 
-    ``line_id`` is taken at the scan with ``monotonically_increasing_id``: a
+    Header names count in any case.  A file without a date or a close column
+    is an error.  ``line_id`` numbers the lines of all files together; a
     file's splits are planned in offset order, so within a file a larger id
     is a later line, which is all the last-line-wins rule needs.
     """
     parts = []
     for header, files in sorted(header_layouts(spark, path).items()):
-        names = [h.strip() for h in header.split(",")]
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        df = spark.read.options(header=True, enforceSchema=False).schema(schema).csv(files)
-        cols = [F.col(f"`{n}`").alias(HEADER_COLUMNS[n]) for n in names if n in HEADER_COLUMNS]
+        names = [h.strip().strip('"') for h in header.lstrip("\ufeff").split(",")]
+        filled = [HEADER_COLUMNS.get(n.lower()) for n in names]
+        if missing := [c for c in REQUIRED if c not in filled]:
+            raise ValueError(f"no column for {', '.join(missing)} in the header {header!r} of {files[0]}")
+        schema = T.StructType([T.StructField(f"_{at}", T.StringType(), True) for at in range(len(names))])
+        df = spark.read.options(header=True, enforceSchema=True, lineSep="\n").schema(schema).csv(files)
         parts.append(df.select(
-            F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            *cols,
+            *[F.col(f"_{at}").alias(c) for at, c in enumerate(filled) if c and c not in filled[:at]],
         ))
     if not parts:
         return spark.createDataFrame([], PRICE_LINE_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
+    out = out.withColumn("line_id", F.monotonically_increasing_id())
     # Unreadable numbers become NULL rather than failing the whole scan.
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in out.columns
              else F.lit(None).cast(f.dataType).alias(f.name) for f in PRICE_LINE_SCHEMA.fields]

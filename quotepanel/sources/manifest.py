@@ -22,8 +22,10 @@ def manifest_tickers(tree: DataFrame, prefix: str = "data/company-wise/", suffix
 
 
 def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON listing ``{"tree": [{"path": ...}, ...]}`` as one row per entry."""
-    doc = spark.read.option("multiLine", True).json(path)
+    """Read a JSON listing ``{"tree": [{"path": ...}, ...]}`` as one row per entry; without ``tree`` it is an error."""
+    doc = spark.read.option("multiLine", True).schema("tree array<struct<path: string>>").json(path)
+    if not doc.where(F.col("tree").isNotNull()).limit(1).count():
+        raise ValueError(f"{path} has no list of entries called 'tree'")
     return doc.select(F.explode("tree").alias("entry")).select("entry.path")
 
 
@@ -41,8 +43,3 @@ def clean_ticker_lines(lines: DataFrame, line_col: str = "line", number_col: str
     ticker = strip_space(line_col)
     cols = ([F.col(number_col).alias("line_no")] if number_col else []) + [ticker.alias("ticker")]
     return lines.select(*cols).where(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
-
-
-def read_ticker_list_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain-text ticker list, one symbol per line."""
-    return clean_ticker_lines(spark.read.text(path), line_col="value", number_col=None)
