@@ -23,6 +23,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def first_of_class(rows: DataFrame, per_class: int) -> DataFrame:
+    """The first ``per_class`` rows of each ``_label`` by ``_order``, with their ``_rank`` from 1.
+
+    Rows are ranked in many parts of a class first, so no task sorts a whole class.
+    """
+    part = Window.partitionBy("_label", F.pmod(F.xxhash64("_order"), F.lit(64))).orderBy("_order")
+    whole = Window.partitionBy("_label").orderBy("_order")
+    first = rows.withColumn("_rank", F.row_number().over(part)).where(F.col("_rank") <= per_class)
+    return first.withColumn("_rank", F.row_number().over(whole)).where(F.col("_rank") <= per_class)
+
+
 def sample_by_class(rows: DataFrame, label: str, text: str, per_class: int) -> list[tuple]:
     """At most ``per_class`` distinct texts of each ``label`` value, as (label, text) pairs.
 
@@ -33,10 +44,8 @@ def sample_by_class(rows: DataFrame, label: str, text: str, per_class: int) -> l
     """
     keyed = rows.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(label).alias("_label"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
-    by_class = Window.partitionBy("_label").orderBy("_hash")
-    chosen = (keyed.groupBy("_label", "_hash").count()
-              .withColumn("_rank", F.row_number().over(by_class))
-              .where(F.col("_rank") <= per_class).select("_label", "_hash"))
+    chosen = first_of_class(keyed.select("_label", "_hash", F.col("_hash").alias("_order")).distinct(),
+                            per_class).select("_label", "_hash")
     picked = (keyed.join(F.broadcast(chosen), ["_label", "_hash"])
               .groupBy("_label", "_hash").agg(F.min("_text").alias("_text"))
               .orderBy("_label", "_hash").collect())
@@ -54,8 +63,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("_label"))
     sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    by_class = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
-    chosen = known.withColumn("_rank", F.row_number().over(by_class)).where(F.col("_rank") <= per_class)
+    ordered = known.withColumn("_order", F.struct(F.xxhash64("_id").alias("hash"), "_id"))
+    chosen = first_of_class(ordered, per_class).select("_id", "_label", "_rank")
     picked = (docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
               .join(F.broadcast(chosen), "_id").groupBy("_label", "_rank").agg(F.min("_text").alias("_text"))
               .orderBy("_label", "_rank").collect())
