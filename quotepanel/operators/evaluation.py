@@ -10,15 +10,18 @@ range-split exact methods so no group is gathered in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotepanel.functions.histogram import equal_width_histogram
 from quotepanel.functions.numeric import ratio_or_zero
-from quotepanel.functions.ranks import exact_quantiles, roc_auc
+from quotepanel.functions.ranks import exact_quantiles, roc_auc, running_totals
 from quotepanel.schemas import MODEL_ORDER
+from quotepanel.session import materialize
 
 BUCKETS = ["low", "medium", "high"]
 
@@ -211,3 +214,53 @@ def model_position(model: Column) -> Column:
     for i in range(len(MODEL_ORDER) - 1, -1, -1):
         out = F.when(model == MODEL_ORDER[i], F.lit(i + 1)).otherwise(out)
     return out
+
+
+def calibration(scored: DataFrame, group_cols: Sequence[str] = ("model_version",), q: int = 10) -> DataFrame:
+    """Observed up-share in each of ``q`` equal parts of the predicted probabilities, per group.
+
+    A row's part follows from the share of its group's rows with a smaller
+    probability, so equal probabilities share a part and a part can be empty.
+    Rows without a probability are left out.
+    """
+    g = list(group_cols)
+    p = F.col("predicted_proba")
+    counts = materialize(scored.where(p.isNotNull() & ~F.isnan(p)).groupBy(*g, "predicted_proba").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("target_up") == 1).alias("_up")))
+    sizes = counts.groupBy(*g).agg(F.sum("_n").alias("_all"))
+    ranked = running_totals(counts, g, "predicted_proba", ["_n"]).join(sizes, g)
+    part = (F.floor(F.try_divide(F.col("_n_before") * q, F.col("_all"))) + 1).cast("int")
+    n = F.sum("_n")
+    return ranked.groupBy(*g, part.alias("decile")).agg(
+        n.alias("n_rows"), F.min(p).alias("min_proba"), F.max(p).alias("max_proba"),
+        (F.sum(p * F.col("_n")) / n).alias("mean_proba"), (F.sum("_up") / n).alias("up_share"))
+
+
+def two_sided_p(z: Column | str) -> Column:
+    """Probability that a standard normal variable lies at least as far from 0 as ``z``."""
+
+    @F.pandas_udf("double")
+    def tail(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+    return tail(z)
+
+
+def skill_test(per_ticker: DataFrame, group_cols: Sequence[str] = ("model_version",)) -> DataFrame:
+    """Whether each ticker's accuracy differs from its group's by more than chance.
+
+    ``per_ticker`` has ``n_rows`` and ``accuracy``.  The p-values are adjusted
+    for the number of tickers tested (Bonferroni), and NULL where every
+    forecast of the group is right or every one wrong.
+    """
+    g = list(group_cols)
+    group = Window.partitionBy(*g)
+    expected = F.col("expected_accuracy")
+    right = F.round(F.col("accuracy") * F.col("n_rows"))
+    df = per_ticker.select(*g, "ticker", "n_rows", "accuracy",
+                           (F.sum(right).over(group) / F.sum("n_rows").over(group)).alias("expected_accuracy"),
+                           F.count(F.lit(1)).over(group).alias("_tests"))
+    z = F.try_divide(F.col("accuracy") - expected, F.sqrt(expected * (1 - expected) / F.col("n_rows")))
+    df = df.withColumn("z_score", z).withColumn("p_value", two_sided_p("z_score"))
+    capped = F.when(F.col("p_value").isNotNull(), F.least(F.col("p_value") * F.col("_tests"), F.lit(1.0)))
+    return df.withColumn("adjusted_p_value", capped).drop("_tests")

@@ -198,3 +198,22 @@ def momentum_accuracy_by_ticker(panel: DataFrame, min_rows: int = 750, cutoff="2
     return per.where(F.col("n_rows") >= min_test).select(
         "ticker", F.col("n_rows").cast("long"), "accuracy"
     ).orderBy(F.desc("accuracy"), "ticker")
+
+
+def panel_gaps(panel: DataFrame) -> DataFrame:
+    """Runs of trading days on which a ticker has no row between its first and last.
+
+    Trading days are the days on which any ticker has a row, so holidays are
+    no gaps.  ``panel`` is read twice and should be stored.  The calendar has
+    one row per trading day, some thousands, which bounds its unpartitioned
+    window and its broadcast.
+    """
+    days = Window.orderBy("published_date")
+    calendar = panel.select("published_date").distinct().select(
+        "published_date", F.row_number().over(days).alias("_day"),
+        F.lag("published_date").over(days).alias("last_missing"), F.lead("published_date").over(days).alias("_next"))
+    own = Window.partitionBy("ticker").orderBy("published_date")
+    rows = panel.select(*KEY).join(F.broadcast(calendar), "published_date").select(
+        "ticker", "last_missing", F.lag("_next").over(own).alias("first_missing"),
+        (F.col("_day") - F.lag("_day").over(own) - 1).cast("long").alias("n_missing"))
+    return rows.where("n_missing > 0").select("ticker", "first_missing", "last_missing", "n_missing")

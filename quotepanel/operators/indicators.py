@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotepanel.functions.windows import by_ticker, trailing
-from quotepanel.schemas import KEY, RETURN_LAGS, RSI_WINDOWS, VOLATILITY_WINDOWS, VOLUME_WINDOWS
+from quotepanel.schemas import KEY, PRICE_COLUMNS, RETURN_LAGS, RSI_WINDOWS, VOLATILITY_WINDOWS, VOLUME_WINDOWS
 
 
 def previous(col: str) -> Column:
@@ -130,3 +130,20 @@ def corporate_action_flags(panel: DataFrame, threshold: float = 0.25) -> DataFra
     """Mark suspected bonus or rights adjustment days, keeping every row."""
     df = with_daily_return(panel)
     return df.select(*KEY, "daily_return", corporate_action_col("daily_return", threshold).alias("is_corporate_action"))
+
+
+def adjusted_panel(panel: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Prices as if suspected bonus and rights issues had always been in effect.
+
+    Every price is multiplied by ``adjustment_factor``, the product of the
+    close ratios of the ticker's later corporate-action days, so that the
+    close runs through such a day without a jump.  A fall to zero or below is
+    no issue and adjusts nothing.  Volume is unchanged.
+    """
+    ratio_ = F.when(corporate_action_col("_r", threshold) & (F.col("_r") > -1.0), F.col("_r") + 1.0).otherwise(1.0)
+    # In descending order the later rows come first, so the product grows row by row.
+    later = Window.partitionBy("ticker").orderBy(F.desc("published_date")).rowsBetween(Window.unboundedPreceding, -1)
+    df = with_daily_return(panel, "_r").withColumn("_ratio", ratio_)
+    df = df.withColumn("adjustment_factor", F.coalesce(F.product("_ratio").over(later), F.lit(1.0)))
+    return df.select(*KEY, *[(F.col(c) * F.col("adjustment_factor")).alias(c) for c in PRICE_COLUMNS if c != "volume"],
+                     "volume", "adjustment_factor")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators import evaluation as ev
+from quotepanel.operators.forecasts import backtest
 from quotepanel.operators.forecasts import forecast_outcomes as match_outcomes
 from quotepanel.plans.common import CLOSE, FULL_PANEL_SQL, output_path, panel
 from quotepanel.session import materialize, work_dir
@@ -165,3 +166,47 @@ GROUP BY model_version, as_of_date
 
 def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.daily_accuracy(outcomes_of(spark, data_dir), "as_of_date", VERSION)
+
+
+FORECAST_BACKTEST_SQL = f"""
+WITH daily AS (
+    SELECT model_version, as_of_date, count(*)::BIGINT AS n_rows,
+           count(*) FILTER (WHERE predicted_up = 1)::BIGINT AS n_held, avg(next_return) AS market_return,
+           coalesce(avg(next_return) FILTER (WHERE predicted_up = 1), 0.0) AS strategy_return
+    FROM ({FORECAST_OUTCOMES_SQL}) JOIN (
+        SELECT ticker, published_date AS as_of_date,
+               CASE WHEN close <> 0 THEN lead(close) OVER (PARTITION BY ticker ORDER BY published_date) / close - 1
+               END AS next_return
+        FROM ({FULL_PANEL_SQL})) USING (ticker, as_of_date)
+    WHERE abs(next_return) <= 0.25
+    GROUP BY model_version, as_of_date)
+SELECT *, product(1 + market_return) OVER w AS market_growth, product(1 + strategy_return) OVER w AS strategy_growth
+FROM daily WINDOW w AS (PARTITION BY model_version ORDER BY as_of_date)
+"""
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and compounded returns of following each model version's forecasts."""
+    prices = panel(spark, data_dir, qualify=False, columns=CLOSE)
+    return backtest(match_outcomes(forecast_log(spark, data_dir), prices, next_return=True))
+
+
+FORECAST_CALIBRATION_SQL = f"""
+SELECT model_version, decile, count(*)::BIGINT AS n_rows, min(predicted_proba) AS min_proba,
+       max(predicted_proba) AS max_proba, avg(predicted_proba) AS mean_proba, avg(target_up) AS up_share
+FROM (
+    SELECT *, (1 + (10 * (rank() OVER (PARTITION BY model_version ORDER BY predicted_proba) - 1))
+               // count(*) OVER (PARTITION BY model_version))::INT AS decile
+    FROM ({FORECAST_OUTCOMES_SQL}) WHERE predicted_proba IS NOT NULL AND NOT isnan(predicted_proba))
+GROUP BY model_version, decile
+"""
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices = panel(spark, data_dir, qualify=False, columns=CLOSE)
+    return ev.calibration(match_outcomes(forecast_log(spark, data_dir), prices), VERSION)
+
+
+def forecast_skill_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which companies are easier or harder to forecast than chance explains."""
+    return ev.skill_test(accuracy_by_ticker(spark, data_dir), VERSION)

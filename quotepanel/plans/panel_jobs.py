@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotepanel.operators import explore, indicators
-from quotepanel.operators.features import DEFAULT_CUTOFF, feature_caps
+from quotepanel.operators.drift import feature_drift as drift_of
+from quotepanel.operators.features import DEFAULT_CUTOFF, collect_caps, feature_caps
 from quotepanel.operators.features import build_features as features_of
 from quotepanel.operators.panel import (
     line_counts,
@@ -34,7 +35,7 @@ from quotepanel.plans.common import (
     stored_panel,
     summary,
 )
-from quotepanel.session import work_dir
+from quotepanel.session import materialize, work_dir
 from quotepanel.sources.csv_landing import read_price_csvs
 
 
@@ -315,3 +316,44 @@ HAVING count(*) >= 100
 def momentum_accuracy_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     full = panel(spark, data_dir, qualify=False, columns=CLOSE)
     return explore.momentum_accuracy_by_ticker(full, MIN_ROWS, DEFAULT_CUTOFF, 100)
+
+
+ADJUSTED_PANEL_SQL = f"""
+SELECT ticker, published_date, open * f AS open, high * f AS high, low * f AS low, close * f AS close, volume,
+       f AS adjustment_factor
+FROM (
+    SELECT *, coalesce(product(CASE WHEN abs(r) > 0.25 AND r > -1 THEN 1 + r ELSE 1 END) OVER (
+        PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS f
+    FROM (SELECT *, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS r
+          FROM ({PANEL_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY published_date))
+)
+"""
+
+
+def adjusted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.adjusted_panel(panel(spark, data_dir))
+
+
+PANEL_GAP_REPORT_SQL = f"""
+WITH days AS (SELECT DISTINCT ticker, published_date FROM ({PANEL_SQL})),
+calendar AS (SELECT published_date, row_number() OVER (ORDER BY published_date) AS day
+             FROM (SELECT DISTINCT published_date FROM days)),
+missing AS (
+    SELECT s.ticker, c.published_date, c.day - row_number() OVER (PARTITION BY s.ticker ORDER BY c.day) AS run
+    FROM (SELECT ticker, min(published_date) AS a, max(published_date) AS b FROM days GROUP BY ticker) s
+    JOIN calendar c ON c.published_date BETWEEN s.a AND s.b
+    ANTI JOIN days d ON d.ticker = s.ticker AND d.published_date = c.published_date)
+SELECT ticker, min(published_date) AS first_missing, max(published_date) AS last_missing, count(*)::BIGINT AS n_missing
+FROM missing GROUP BY ticker, run
+"""
+
+
+def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.panel_gaps(materialize(panel(spark, data_dir, columns=NO_PRICES)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feature percentiles of the holdout against those of the training rows."""
+    prices = stored_panel(spark, data_dir)
+    caps = collect_caps(feature_caps(prices))
+    return drift_of(materialize(features_of(prices, caps=caps)), caps)
