@@ -30,9 +30,11 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strike strong sub sup time tt u var".split())
 CONTAINERS = frozenset("html body div section article main table td ul ol dl blockquote figure details center "
                        "aside nav header footer form fieldset".split())
+LISTS_AND_TABLES = frozenset("ul ol dl table td blockquote figure details".split())
 #: Elements that never hold main text; a header does if it stands within the article.
-OUTSIDE = frozenset("nav footer aside form button select dialog menu object svg canvas audio video head".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+OUTSIDE = frozenset("nav footer aside button select dialog menu object svg canvas audio video head".split())
+#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.  Wrappers of a whole
+#: page are named after them too, so a mark doesn't count around the main text; nor does a form.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright disqus dialog footer form gdpr login menu modal nav navbar "
@@ -50,15 +52,15 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @lru_cache(maxsize=20_000)
-def describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label for paths, and whether it is outside the main text always or unless in an article."""
+def describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's label for paths, and whether it is outside the main text always, by its marks, or as a header."""
     values = {}
     for name, value in _ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), html.unescape(value.strip("\"'")))
     classes = values.get("class", "").split()
     label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in classes})])
-    if tag in ("html", "body", "article", "main"):
-        return label, False, False
+    if tag in ("html", "body", "main"):
+        return label, False, False, False
     marks = [*classes, *values.get("id", "").split(), *values.get("role", "").split()]
     parts = set()
     for mark in marks:
@@ -67,7 +69,10 @@ def describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
             parts.update(words)
     hidden = ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
               or re.search(r"display\s*:\s*none", values.get("style", ""), re.I))
-    return label, bool(tag in OUTSIDE or hidden or parts & OUTSIDE_WORDS), tag == "header" or bool(parts & HEADER_WORDS)
+    if tag == "article":
+        return label, False, bool(parts & OUTSIDE_WORDS), False
+    return (label, bool(tag in OUTSIDE or hidden), tag == "form" or bool(parts & OUTSIDE_WORDS),
+            tag == "header" or bool(parts & HEADER_WORDS))
 
 
 class Page:
@@ -75,9 +80,12 @@ class Page:
 
     def __init__(self, source: str):
         self.paths, self.parents, self.ends = [""], [-1], [0]
-        self.own, self.titled, self.article = [0], [False], [False]
-        self.pieces: list[tuple[int, str]] = []
-        self._open = [("", 0, False, True)]  # tag, container, outside, whether it is a container itself
+        self.tags, self.article = [""], [False]
+        self._found: list[tuple[int, int, str, bool]] = []  # container, mark, text, whether it is a link's
+        self._titles: list[tuple[int, int]] = []  # container and mark of each h1
+        self._around = [0]  # the mark that each mark stands in; 0 is none
+        self._marks, self._foreign = [0], [False]  # of containers: the innermost mark, and articles marked themselves
+        self._open = [("", 0, 0, True)]  # tag, container, mark or -1 outside, whether it is a container itself
         self._links = 0
         at = 0
         while (found := _MARKUP.search(source, at)):
@@ -94,19 +102,55 @@ class Page:
         if at < len(source):
             self._text(source[at:])
         self._close(1)
-        self.chars = self.own[:]
+        kept = self._marks_around_main_text() | {0}
+        self.pieces = [(node, text) for node, mark, text, _ in self._found if mark in kept]
+        self.titled = [False] * len(self.paths)
+        for node, mark in self._titles:
+            self.titled[node] |= mark in kept
+        self.chars = [0] * len(self.paths)
+        for node, mark, text, linked in self._found:
+            if mark in kept and not linked and not text.isspace():
+                self.chars[node] += len(text)
         for node in range(len(self.paths) - 1, 0, -1):
             self.chars[self.parents[node]] += self.chars[node]
 
+    def _marks_around_main_text(self) -> set[int]:
+        """Marks that don't count, because the main text stands in them.
+
+        That is the text of a main element; without one, that of an article
+        longer than all text without a mark; and on pages whose unmarked text
+        has no article, that of a container with most of the page's text.
+        """
+        if len(self._around) == 1:
+            return set()
+        clear, total = [0] * len(self.paths), 0  # text in each container without further marks
+        for node, mark, text, linked in self._found:
+            if not linked and not text.isspace():
+                total += len(text)
+                clear[node] += len(text) * (mark == self._marks[node])
+        for node in range(len(self.paths) - 1, 0, -1):
+            if self._marks[node] == self._marks[self.parents[node]]:
+                clear[self.parents[node]] += clear[node]
+        filled = [n for n in range(1, len(self.paths)) if clear[n]]
+        articles = [n for n in filled if self.article[n] and not self._foreign[n]]
+        titled = {node for node, mark in self._titles if mark == self._marks[node]}
+        chosen = [n for n in filled if self.tags[n] == "main"] or [n for n in articles if clear[n] > clear[0]]
+        if not chosen and not any(self._marks[n] == 0 for n in articles):
+            chosen = [n for n in filled if clear[n] > total / 2 and self.tags[n] not in LISTS_AND_TABLES
+                      and (n in titled or self._marks[n] == self._marks[self.parents[n]])]
+        mark, lifted = self._marks[max(chosen, key=lambda n: clear[n])] if chosen else 0, set()
+        while mark:
+            lifted.add(mark)
+            mark = self._around[mark]
+        return lifted
+
     def _text(self, text: str) -> None:
-        _, node, outside, _ = self._open[-1]
-        if not outside:
-            self.pieces.append((node, html.unescape(text)))
-            if not self._links and not text.isspace():
-                self.own[node] += len(text)
+        _, node, mark, _ = self._open[-1]
+        if mark >= 0:
+            self._found.append((node, mark, html.unescape(text), self._links > 0))
 
     def _break(self) -> None:
-        self.pieces.append((self._open[-1][1], " "))
+        self._found.append((self._open[-1][1], 0, " ", False))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -117,21 +161,26 @@ class Page:
                 self._end_before(name, ENDS_BEFORE[name])
         if tag in VOID or tag in RAW:
             return
-        label, outside, header = describe(tag, attributes)
-        _, node, already, _ = self._open[-1]
-        outside = already or outside or (header and not self._within_article(node))
+        label, outside, marked, header = describe(tag, attributes)
+        _, node, mark, _ = self._open[-1]
+        if outside:
+            mark = -1
+        elif mark >= 0 and tag != "article" and (marked or (header and not self._within_article(node))):
+            self._around.append(mark)
+            mark = len(self._around) - 1
         if tag in CONTAINERS:
             self.paths.append(f"{self.paths[node]}>{label}")
             self.parents.append(node)
-            self.own.append(0)
             self.ends.append(0)
-            self.titled.append(False)
+            self.tags.append(tag)
             self.article.append(tag == "article")
+            self._marks.append(mark)
+            self._foreign.append(tag == "article" and marked)
             node = len(self.paths) - 1
-        elif tag == "h1" and not outside:
-            self.titled[node] = True
+        elif tag == "h1" and mark >= 0:
+            self._titles.append((node, mark))
         self._links += tag == "a"
-        self._open.append((tag, node, outside, tag in CONTAINERS))
+        self._open.append((tag, node, mark, tag in CONTAINERS))
 
     def _within_article(self, node: int) -> bool:
         while node > 0 and not self.article[node]:

@@ -128,3 +128,15 @@ def test_main_text_by_host(spark):
     assert [got[i].text for i in range(5)] == [f"A & B First word. Second line {i}." for i in range(5)]
     assert got[0].path.endswith(">div.post-#")
     assert [got[i].text for i in (10, 11, 12, 13)] == ["", "", "just text", ""]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>{0}</p></main><div class='sidebar'>Side</div></div>",
+    "<div class='page-with-sidebar'><article><p>{0}</p></article><div id='comments'><article class='comment'>Nice!</article></div></div>",
+    "<form id='page'><div class='social-layout'><div class='text'><p>{0}</p></div><div class='share'>Share</div></div></form>",
+    "<div class='sidebar-left'><h1>{0}</h1><div class='widget'>Side</div></div><div class='cookie'>Cookies</div>",
+    "<article><p>{0}</p></article><div class='comments'><div>" + "Nice! " * 90 + "</div></div>",
+])
+def test_wrappers_named_after_a_sidebar_keep_the_main_text(page):
+    text = prose("aa", 30, 1)
+    assert html_paths.Page(page.format(text)).text(None) == text
