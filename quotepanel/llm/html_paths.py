@@ -2,8 +2,8 @@
 
 Every page scores its own containers.  Spark adds up the scores for each host
 and path of tags and classes, with numbers left out, and the best path of a
-host is applied to all its pages.  A page where that path holds much less text
-than the page's own best container keeps its own.
+host is applied to all its pages.  A page where that path misses any of the
+text in the page's own best container keeps its own.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A child container with this share of its parent's text takes the parent's place.
-DESCEND_SHARE = 0.8
-#: The host's path is used if it holds this share of the text that the page's own best container has.
-AGREE_SHARE = 0.5
+#: Articles and titles are taken for the main text if their container holds this share of the page's text.
+ARTICLE_SHARE = 0.8
 #: Copies of each host's path, so that pages of a large host join in as many tasks.
 SPREAD = 32
 
@@ -213,17 +211,38 @@ class Page:
                 self.ends[node] = len(self.paths)
         self.ends[0] = len(self.paths)
 
+    def _article_container(self) -> int:
+        """The innermost container around all articles, main elements and titles; the page if it has no article."""
+        marked = [n for n, tag in enumerate(self.tags) if tag in ("article", "main") and self.chars[n]]
+        if not marked:
+            return 0
+        marked += [n for n, titled in enumerate(self.titled) if titled]
+        node = marked[0]
+        while not all(node <= n < self.ends[node] for n in marked):
+            node = self.parents[node]
+        return node if self.chars[node] >= ARTICLE_SHARE * self.chars[0] else 0
+
     def best(self) -> list[int]:
-        """Containers from the outermost to the one that holds the main text closest."""
-        children: dict[int, list[int]] = {}
-        for node, parent in enumerate(self.parents[1:], 1):
-            children.setdefault(parent, []).append(node)
-        chain = [0]
-        while not self.article[chain[-1]] and not self.titled[chain[-1]]:
-            inner = max(children.get(chain[-1], []), key=lambda n: self.chars[n], default=None)
-            if inner is None or not self.chars[inner] or self.chars[inner] < DESCEND_SHARE * self.chars[chain[-1]]:
+        """Containers from the outermost to the one that holds the main text closest.
+
+        Apart from what stands around the articles of a page, no text is left
+        out on the way, and lists, tables, quotations and figures stay whole.
+        """
+        full = [0] * len(self.paths)
+        for node, text in self.pieces:
+            full[node] += not text.isspace()
+        for node in range(len(self.paths) - 1, 0, -1):
+            full[self.parents[node]] += full[node]
+        chain = [self._article_container()]
+        while self.parents[chain[0]] >= 0:
+            chain.insert(0, self.parents[chain[0]])
+        for node in range(chain[-1] + 1, self.ends[chain[-1]]):
+            if self.article[chain[-1]] or self.titled[chain[-1]]:
                 break
-            chain.append(inner)
+            if self.parents[node] == chain[-1] and full[node] and full[node] == full[chain[-1]]:
+                if self.tags[node] in LISTS_AND_TABLES:
+                    break
+                chain.append(node)
         return chain
 
     def votes(self) -> list[tuple[str, float]]:
@@ -234,15 +253,16 @@ class Page:
                 if self.chars[n]]
 
     def text(self, path: str | None) -> str:
-        """Text of all containers at ``path``, or of the page's own best container."""
+        """Text of all containers at ``path``, or of the page's own best container if they miss any of that."""
         own = self.best()[-1]
         chosen = []
         for node, here in enumerate(self.paths):
             if here == path and (not chosen or node >= self.ends[chosen[-1]]):
                 chosen.append(node)
-        if not chosen or sum(self.chars[n] for n in chosen) < AGREE_SHARE * self.chars[own]:
-            chosen = [own]
         spans = [(n, self.ends[n]) for n in chosen]
+        if not chosen or any(own <= node < self.ends[own] and not text.isspace()
+                             and not any(a <= node < b for a, b in spans) for node, text in self.pieces):
+            spans = [(own, self.ends[own])]
         return " ".join("".join([piece if any(a <= node < b for a, b in spans) else " "
                                  for node, piece in self.pieces]).split())
 

@@ -140,3 +140,17 @@ def test_main_text_by_host(spark):
 def test_wrappers_named_after_a_sidebar_keep_the_main_text(page):
     text = prose("aa", 30, 1)
     assert html_paths.Page(page.format(text)).text(None) == text
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='text'><p>Opening.</p><ul><li>{0}</li></ul></div>",
+    "<div class='text'><p>Opening.</p><blockquote><p>{0}</p></blockquote></div>",
+    "<div class='top'><h1>Opening.</h1></div><div class='text'><p>{0}</p></div>",
+    "<div class='top'><h1>Opening.</h1></div><article><p>{0}</p></article>",
+    "<div class='lead'><p>Opening.</p></div><div class='text'><p>{0}</p></div>",
+])
+def test_text_beside_the_largest_container_is_kept(page):
+    text = prose("aa", 90, 1)
+    found = html_paths.Page(f"<body><nav>Menu</nav>{page.format(text)}<footer>Foot</footer></body>")
+    assert found.text(None) == f"Opening. {text}"
+    assert all(found.text(path) == f"Opening. {text}" for path in found.paths)
