@@ -128,6 +128,17 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_word_cache_gives_the_tokenizers_ids():
+    path = tokens.vocabulary_path()
+    tokenizer, words = Tokenizer.from_file(path.replace(".tiktoken", ".json")), tokens.word_tokens(path)
+    rng = random.Random(4)
+    parts = ["a", "Word", "é", "5", " ", " ", ".", ",", "\n", "\t", "'s", "_", "-", "\u00a0", "<|endoftext|>"]
+    texts = ["a . b", "is .5", "Bonjour , monde", "one<|endoftext|> two", "end \n", "a\n "]
+    texts += ["".join(rng.choices(parts[:rng.randint(6, len(parts))], k=rng.randint(1, 12))) for _ in range(20_000)]
+    for text in texts:
+        assert np.frombuffer(words.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_keeps_every_token_once(spark):
     rows = [(i, " ".join(prose(n, i))) for i, n in enumerate([0, 1, 5, 300, 2500, 40, 700] * 12)]
     rows += [(900, None), (901, "a  b\n\n c.,"), (None, "no id")]
