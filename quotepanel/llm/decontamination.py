@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotepanel.llm.rows import remove_matching
+from quotepanel.llm.rows import remove_matching, text_digest
 from quotepanel.session import stored
 
 #: Word positions that each seed looks at; the others are free to differ.
@@ -101,7 +101,9 @@ def _verified(rows: DataFrame, seeds: DataFrame, min_equal: float) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.
 
-    Rows that share an id count as one document.
+    Each row is judged by its own text, also where rows share an id or have none.
     """
-    found = benchmark_overlaps(docs, benchmark, doc_id, text)
-    return remove_matching(docs, stored(found.select(doc_id).distinct(), "decontamination/dropped"), [docs[doc_id]])
+    keys = [docs[doc_id], text_digest(docs[text])]
+    rows = docs.select(F.struct(keys[0].alias("id"), keys[1].alias("digest")).alias("row"), keys[0], docs[text])
+    found = benchmark_overlaps(rows, benchmark, "row", text).select("row.id", "row.digest").distinct()
+    return remove_matching(docs, stored(found, "decontamination/dropped"), keys)

@@ -76,6 +76,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of ``text``, null counting as empty; with the id it tells rows apart that share an id."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def remove_matching(rows: DataFrame, dropped: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """``rows`` without those whose ``keys`` equal a row of ``dropped`` (null equals null).
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotepanel.llm.components import connected_components
-from quotepanel.llm.rows import remove_matching
+from quotepanel.llm.rows import broadcast_if_small, remove_matching, text_digest
 from quotepanel.session import stored
 
 SHINGLE_WORDS = 4
@@ -242,9 +242,19 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the one with the smallest id.
 
-    Rows that share an id count as one document.
+    A null id is largest, and the text's digest decides between equal ids, so
+    each row is judged by its own text.  Only rows that repeat both id and
+    text count as one document.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, radius)
-    dropped = (found.groupBy(doc_id).agg(F.min("component_id").alias("low"))
-               .where(~F.col(doc_id).eqNullSafe(F.col("low"))).select(doc_id))
-    return remove_matching(docs, stored(dropped, "simhash/dropped"), [docs[doc_id]])
+    keys = [docs[doc_id], text_digest(docs[text])]
+    rows = stored(docs.select(fingerprint_column(docs[text], shingle_words).alias("print"), F.struct(
+        keys[0].isNull().alias("unnamed"), keys[0].alias("id"), keys[1].alias("digest")).alias("row")), "simhash/rows")
+    nodes = stored(rows.select("print", F.col("print").alias("id")).distinct(), "simhash/nodes")
+    reached = connected_components(near_links(nodes, nodes.count(), radius)).withColumnRenamed("node", "print")
+    grouped = stored(rows.join(reached, "print", "left").select(
+        F.coalesce("component", "print").alias("component"), "row"), "simhash/grouped")
+    first = stored(grouped.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "simhash/first")
+    dropped = (grouped.join(broadcast_if_small(first), "component").where(F.col("row") != F.col("first"))
+               .select("row.id", "row.digest").distinct())
+    return remove_matching(docs, stored(dropped, "simhash/dropped"), keys)

@@ -128,6 +128,21 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_rows_are_removed_by_their_own_text(spark):
+    item = " ".join(prose(30, 900))
+    copied, other, third, unnamed = (" ".join(prose(200, 910 + i)) for i in range(4))
+    rows = [(1, copied), (None, copied + " more"), (None, other), (2, third), (2, copied + " end"),
+            (None, unnamed), (None, unnamed + " more"), (None, other + " " + item), (3, item)]
+    docs = table(spark, rows)
+    left = [(r.doc_id, r.text) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    assert {(1, copied), (None, other), (2, third), (3, item)} <= set(left)
+    assert not {(None, copied + " more"), (2, copied + " end")} & set(left)
+    assert len({(None, unnamed), (None, unnamed + " more")} & set(left)) == 1
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [(r.doc_id, r.text) for r in decontamination.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(clean, key=str) == sorted(rows[:-2], key=str)
+
+
 def test_word_cache_gives_the_tokenizers_ids():
     path = tokens.vocabulary_path()
     tokenizer, words = Tokenizer.from_file(path.replace(".tiktoken", ".json")), tokens.word_tokens(path)
