@@ -3,8 +3,9 @@
 A multinomial logistic regression over word n-grams learns licence families
 from template notices, and the unknown class from corpus paragraphs and from
 sentences that mention licences without granting one.  A family counts only if
-its probability is high enough and the paragraph holds most of the word
-shingles of one of its templates.  Scoring uses DataFrame and MLlib
+it outweighs the unknown class by a threshold set on paragraphs kept out of the
+fit, and the paragraph holds most of the word shingles of one of its templates.
+Wrapped lines are joined first.  Scoring uses DataFrame and MLlib
 transformations alone.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
@@ -24,6 +26,8 @@ SHINGLE_WORDS = 5
 MIN_SHARE = 0.8
 #: Corpus paragraphs read as examples of the unknown class.
 UNKNOWN_PARAGRAPHS = 2000
+#: Paragraphs with licence words that set the threshold between a family and the unknown class.
+THRESHOLD_PARAGRAPHS = 2000
 
 #: Notices by which works name their licence, by licence family.
 TEMPLATES = {
@@ -64,6 +68,12 @@ MENTIONS = (
 )
 #: Every template has one of these stems; a paragraph without any can't match one.
 STEMS = r"licen[sc]|permi[st]"
+#: Stands for a line end within a paragraph.
+JOINT = "\x01"
+#: A line goes on in the next one unless it ends a sentence, or the next is blank or opens a notice.
+_GOES_ON = (r"([^\s.!?]|\bv\.)[^\S\r\n]*+\R(?![^\w\r\n]*+(?:"
+            + "|".join(sorted({" ".join(notice.split()[:2]) for notices in TEMPLATES.values() for notice in notices}))
+            + r")\b)(?![^\S\r\n]*+(?:\R|\z))")
 
 
 def words_of(text: Column) -> Column:
@@ -83,13 +93,34 @@ def _terms(paragraphs: DataFrame) -> DataFrame:
             .withColumn("terms", F.concat(*[runs_of(F.col("words"), n) for n in (1, 2, 3)])))
 
 
+def _joined_lines(text: Column) -> Column:
+    """Paragraphs and blank lines of ``text``, with ``JOINT`` in place of the line ends within a paragraph."""
+    return F.split(F.regexp_replace(F.translate(text, JOINT, " "), _GOES_ON, f"$1{JOINT}"), "\\R", -1)
+
+
 def _paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Non-blank lines of all texts with their number in the document."""
+    """Paragraphs of all texts with their number among paragraphs and blank lines."""
     return (docs.select(F.col(doc_id).alias("id"),
-                        F.posexplode_outer(F.split(F.col(text), "\\R", -1)).alias("paragraph_no", "paragraph"))
+                        F.posexplode_outer(_joined_lines(F.col(text))).alias("paragraph_no", "paragraph"))
             .where(F.trim("paragraph") != ""))
 
 
+def _named_paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Paragraphs with a licence word, numbered by their first line in the document."""
+    parts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.lower("text").rlike(STEMS))
+             .select("id", _joined_lines(F.col("text")).alias("parts")))
+    named = F.filter(F.transform("parts", lambda part, at: F.struct(at.alias("at"), part.alias("part"))),
+                     lambda x: F.lower(x["part"]).rlike(STEMS))
+
+    def first_line(at: Column) -> Column:
+        before = F.array_join(F.slice("parts", 1, at), "")
+        return at + F.length(before) - F.length(F.translate(before, JOINT, ""))
+
+    numbered = F.transform(named, lambda x: F.struct(first_line(x["at"]).alias("paragraph_no"), F.translate(
+        x["part"], JOINT, " ").alias("paragraph")))
+    return parts.select("id", F.inline(numbered))
+
+
 def template_table(spark: SparkSession) -> DataFrame:
     """One row per template: its family, number and text."""
     rows = [(family, n, notice) for family, notices in TEMPLATES.items() for n, notice in enumerate(notices)]
@@ -101,7 +132,9 @@ def fit_licence_model(docs: DataFrame, text: str = "text", unknown: int = UNKNOW
 
     Templates are seen whole and without their first or last words, as they
     stand in running text.  Only n-grams of templates and mentions are
-    features, so other words of a paragraph change nothing.
+    features, so other words of a paragraph change nothing.  Paragraphs with
+    licence words are kept out of the fit; up to ``THRESHOLD_PARAGRAPHS`` of
+    them set the model's thresholds.
     """
     spark = docs.sparkSession
     templates = template_table(spark).withColumn("paragraph", F.explode(F.array(
@@ -118,35 +151,60 @@ def fit_licence_model(docs: DataFrame, text: str = "text", unknown: int = UNKNOW
     index = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc")
     regression = LogisticRegression(regParam=0.002, maxIter=60, weightCol="weight", family="multinomial")
     labels = index.fit(rows)
-    return PipelineModel([vocabulary, labels.setHandleInvalid("keep"),
-                          Pipeline(stages=[regression]).fit(vocabulary.transform(labels.transform(rows))).stages[0]])
+    fitted = Pipeline(stages=[regression]).fit(vocabulary.transform(labels.transform(rows))).stages[0]
+    model = PipelineModel([vocabulary, labels.setHandleInvalid("keep"), fitted])
+    kept_out = (_named_paragraphs(docs.withColumn("_none", F.lit(None).cast("string")), "_none", text)
+                .orderBy(F.xxhash64("paragraph"), "paragraph").limit(THRESHOLD_PARAGRAPHS))
+    judged = [(r["weight"], r["template_share"] >= MIN_SHARE)
+              for r in _compared(kept_out, model).select("weight", "template_share").collect()]
+    least = best_threshold(judged)
+    fitted.setThresholds([1 - least if family == UNKNOWN else least for family in labels.labels])
+    return model
+
+
+def best_threshold(judged: list[tuple[float, bool]]) -> float:
+    """The weight from which a family counts: fewest errors on ``judged`` (weight, matches a template), then nearest 0.5."""
+    weights = sorted({w for w, _ in judged})
+    steps = [0.5, *[(a + b) / 2 for a, b in zip(weights, weights[1:])]]
+    matching, other = (np.sort([w for w, y in judged if y == kind]) for kind in (True, False))
+    errors = np.searchsorted(matching, steps) + other.size - np.searchsorted(other, steps)
+    return min(zip(errors.tolist(), [abs(s - 0.5) for s in steps], steps, strict=True))[2]
+
+
+def _compared(paragraphs: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add each paragraph's likeliest ``family``, its ``probability``, ``weight`` against unknown and ``template_share``."""
+    vocabulary, labels, regression = model.stages
+    chances = vector_to_array("probability")
+    of_family = F.array(*[F.struct(F.get(chances, n).alias("probability"), F.lit(family).alias("family"))
+                          for n, family in enumerate(labels.labels) if family != UNKNOWN])
+    scored = regression.transform(vocabulary.transform(_terms(paragraphs))).withColumns(
+        {"likeliest": F.array_max(of_family), "unknown": F.get(chances, labels.labels.index(UNKNOWN))})
+    scored = scored.withColumns({"family": F.col("likeliest.family"), "probability": F.col("likeliest.probability")})
+    templates = [(family, [_shingles(notice) for notice in notices]) for family, notices in TEMPLATES.items()]
+    own = F.col("shingles")
+
+    def share(shingles: list[str]) -> Column:
+        return F.size(F.array_intersect(own, F.array(*map(F.lit, shingles)))) / F.lit(len(shingles))
+
+    best = reduce(lambda rest, item: F.when(F.col("family") == item[0], F.greatest(F.lit(0.0), *map(share, item[1])))
+                  .otherwise(rest), templates, F.lit(0.0))
+    return scored.withColumn("shingles", runs_of(F.col("words"), SHINGLE_WORDS)).withColumns(
+        {"template_share": best, "weight": F.col("probability") / (F.col("probability") + F.col("unknown"))})
 
 
 def licence_notices(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id", text: str = "text",
                     min_share: float = MIN_SHARE) -> DataFrame:
     """Paragraphs of ``docs`` that grant or name a licence.
 
-    Columns: the id, ``paragraph_no`` from 0, ``family`` (``unknown`` where
+    Columns: the id, ``paragraph_no`` (its first line, from 0), ``family`` (``unknown`` where
     the classifier or the templates don't confirm one), ``probability``,
     ``template_share`` (of the best template's word shingles) and
     ``paragraph``.  Paragraphs without a licence word give no row, nor do
     null and empty texts; repeated documents give their rows each.
     """
-    vocabulary, labels, regression = model.stages
-    named = _terms(_paragraphs(docs, doc_id, text).where(F.lower("paragraph").rlike(STEMS)))
-    scored = regression.transform(vocabulary.transform(named)).withColumn(
-        "family", F.element_at(F.array(*map(F.lit, labels.labels)), F.col("prediction").cast("int") + 1)).withColumn(
-        "probability", F.array_max(vector_to_array("probability")))
-    templates = [(family, [_shingles(notice) for notice in notices]) for family, notices in TEMPLATES.items()]
-    own = F.col("shingles")
-
-    def share(shingles: list[str]) -> Column:
-        return F.size(F.array_intersect(own, F.array(*map(F.lit, shingles)))) / F.lit(len(shingles))
-
-    best = reduce(lambda rest, item: F.when(F.col("family") == item[0], F.greatest(F.lit(0.0), *map(share, item[1])))
-                  .otherwise(rest), templates, F.lit(0.0))
-    compared = scored.withColumn("shingles", runs_of(F.col("words"), SHINGLE_WORDS)).withColumn("template_share", best)
-    confirmed = (F.col("template_share") >= min_share) & (F.col("probability") >= 0.5)
+    compared = _compared(_named_paragraphs(docs, doc_id, text), model)
+    least = model.stages[2].getThresholds()[model.stages[1].labels.index(next(iter(TEMPLATES)))]
+    confirmed = (F.col("template_share") >= min_share) & (F.col("weight") >= least)
     return compared.select(F.col("id").alias(doc_id), "paragraph_no",
                            F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"),
                            "probability", "template_share", "paragraph")

@@ -154,3 +154,29 @@ def test_text_beside_the_largest_container_is_kept(page):
     found = html_paths.Page(f"<body><nav>Menu</nav>{page.format(text)}<footer>Foot</footer></body>")
     assert found.text(None) == f"Opening. {text}"
     assert all(found.text(path) == f"Opening. {text}" for path in found.paths)
+
+
+def test_wrapped_licence_notices(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+               "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without "
+               "limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of "
+               "the Software.",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+               "the following conditions\nare met:",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\r\n# it under the terms of the GNU General "
+               "Public License as published by\r\n# the Free Software Foundation, either version 3 of the License, or\r\n# (at "
+               "your option) any later version.",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v.\n2.0. If a copy was not given"}
+    rows = [(f, f"{prose('aa', 20, 1)}\nSome words\nwithout an end\n\n{notice}\n\nMore.") for f, notice in notices.items()]
+    rows += [("two", "Released under the MIT License\nLicensed under CC BY 4.0"), ("no", "He lost his driving\nlicense there")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licences.licence_notices(docs, licences.fit_licence_model(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == sorted(
+        [(f, 4, f) for f in notices] + [("two", 0, "mit"), ("two", 1, "cc-by"), ("no", 0, "unknown")])
+
+
+def test_licence_threshold_has_the_fewest_errors():
+    assert licences.best_threshold([]) == licences.best_threshold([(0.2, False), (0.9, True)]) == 0.5
+    assert 0.7 < licences.best_threshold([(0.2, False), (0.7, False), (0.9, True)]) < 0.9
+    assert 0.1 < licences.best_threshold([(0.1, False), (0.3, True), (0.9, True)]) < 0.3
