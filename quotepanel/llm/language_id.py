@@ -4,7 +4,8 @@ A text compresses best against text of its own language.  For every language
 seen in labelled rows, a raw-content zstandard dictionary is built from
 sampled text.  A document is cut into blocks, every block is encoded once per
 language, and the language with the smallest total wins.  Where the best two
-totals are nearly equal the decision is not accepted.
+totals are closer, for the text's length, than in nearly all labelled texts
+kept out of the dictionaries, the decision is not accepted.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from quotepanel.llm.rows import sample_by_class
 UNDETERMINED = "und"
 #: Labelled texts read per language to fill its dictionary.
 TEXTS_PER_LANGUAGE = 400
+#: One labelled text in so many is kept out of the dictionaries, to learn how far apart encodings are.
+KEPT_OUT = 5
+#: Share of the kept-out texts that may fall short of the least gap.
+SHORT_OF_GAP = 0.01
 DICTIONARY_BYTES = 64 * 1024
 #: The end of a dictionary, which is cheapest to refer to, holds the commonest words.
 WORD_BYTES = 16 * 1024
@@ -34,27 +39,50 @@ MIN_MATCH = 4
 #: Follows every block.  It costs next to nothing, but without it the encoder
 #: would store very short texts uncompressed, at one size for all languages.
 FILLER = bytes(128)
-#: Code-length difference, in bytes, that counts as one natural-log unit of evidence.
-BYTES_PER_NAT = 2.0
-#: Decisions with a lower score are not accepted.
-MIN_SCORE = 0.3
+#: Decisions with a lower score are not accepted; the least gap scores this much.
+MIN_SCORE = 0.5
 
 _LETTER = re.compile(r"[^\W\d_]")
 _RESULT = "lang_pred string, score double, accepted boolean"
 
 
+class Dictionaries(dict[str, bytes]):
+    """Raw dictionary content by language, and the least gap that sets a language apart, in bytes per byte of text."""
+
+    least_gap = 0.0
+
+
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                     per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, bytes]:
+                     per_language: int = TEXTS_PER_LANGUAGE) -> Dictionaries:
     """Raw dictionary content for each language of ``labelled``.
 
-    At most ``per_language`` distinct texts a language are read.  Their pieces
-    are taken in turn from all texts until the dictionary is full, so a few
-    long texts don't fill it alone.
+    At most ``per_language`` distinct texts a language fill the dictionaries.
+    Their pieces are taken in turn from all texts until the dictionary is
+    full, so a few long texts don't fill it alone.  A quarter as many more are
+    kept out and set the least gap.
     """
     texts: dict[str, list[bytes]] = {}
-    for code, body in sample_by_class(labelled.where(F.col(text).rlike(r"\p{L}")), lang, text, per_language):
-        texts.setdefault(code, []).append(body.lower().encode())
-    return {code: dictionary_content(bodies) for code, bodies in texts.items()}
+    for code, body in sample_by_class(labelled.where(F.col(text).rlike(r"\p{L}")), lang, text,
+                                      per_language * KEPT_OUT // (KEPT_OUT - 1)):
+        texts.setdefault(code, []).append(body)
+    found = Dictionaries()
+    for code, bodies in texts.items():
+        found[code] = dictionary_content([b.lower().encode() for n, b in enumerate(bodies, 1) if n % KEPT_OUT])
+    encoder = LanguageEncoder(found)
+    decided = []
+    for code, bodies in texts.items():
+        kept_out = bodies[KEPT_OUT - 1::KEPT_OUT]
+        joined = " ".join(kept_out)  # in blocks of full length, encodings are closer than in short texts
+        kept_out += [joined[i:i + BLOCK_BYTES] for i in range(0, len(joined), BLOCK_BYTES)]
+        decided += [(code, *encoder.nearest(body)) for body in kept_out]
+    found.least_gap = least_gap([gap for code, nearest, gap in decided if nearest == code])
+    return found
+
+
+def least_gap(gaps: list[float]) -> float:
+    """The gap that all but ``SHORT_OF_GAP`` of ``gaps`` reach; half the smallest if they are too few to tell."""
+    gaps, short = sorted(gaps), int(SHORT_OF_GAP * (len(gaps) + 1))
+    return gaps[short - 1] if short else gaps[0] / 2 if gaps else 0.0
 
 
 def dictionary_content(bodies: list[bytes], size: int = DICTIONARY_BYTES, word_bytes: int = WORD_BYTES) -> bytes:
@@ -78,6 +106,7 @@ class LanguageEncoder:
 
     def __init__(self, dictionaries: dict[str, bytes]):
         self.languages = sorted(dictionaries)
+        self.least_gap = getattr(dictionaries, "least_gap", 0.0)
         self._compressors = []
         for code in self.languages:
             settings = zstandard.ZstdCompressionParameters.from_level(
@@ -86,20 +115,27 @@ class LanguageEncoder:
             content = zstandard.ZstdCompressionDict(dictionaries[code], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             content.precompute_compress(compression_params=settings)
             self._compressors.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings))
+        if len(self.languages) == 1:  # a single language is compared with none
+            self._compressors.append(zstandard.ZstdCompressor(compression_params=settings))
 
     def sizes(self, text: str) -> np.ndarray:
         body = text.lower().encode("utf-8", "replace")
         blocks = [body[i:i + BLOCK_BYTES] + FILLER for i in range(0, len(body), BLOCK_BYTES)]
         return np.array([sum(len(c.compress(b)) for b in blocks) for c in self._compressors], dtype=float)
 
+    def nearest(self, text: str) -> tuple[str, float]:
+        """The language of the smallest encoding, and how much smaller it is than the next, per byte of ``text``."""
+        sizes = self.sizes(text)
+        best = int(sizes[:len(self.languages)].argmin())
+        gap = np.delete(sizes, best).min() - sizes[best]
+        return self.languages[best], max(float(gap), 0.0) / len(text.encode("utf-8", "replace"))
+
     def classify(self, text: str | None) -> tuple[str, float]:
-        """The language of the smallest encoding and its share of the evidence, 0 to 1."""
+        """The nearest language and a score from 0, for a tie, towards 1; the least gap scores 0.5."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        sizes = self.sizes(text)
-        weights = np.exp((sizes.min() - sizes) / BYTES_PER_NAT)
-        best = int(sizes.argmin())
-        return self.languages[best], float(weights[best] / weights.sum())
+        language, gap = self.nearest(text)
+        return language, gap / (gap + self.least_gap) if gap else 0.0
 
 
 def language_column(text: Column, dictionaries: dict[str, bytes], min_score: float = MIN_SCORE) -> Column:

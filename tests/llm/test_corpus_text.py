@@ -34,6 +34,18 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in nothing] == ["und"]
 
 
+def test_texts_between_languages_are_not_accepted(spark):
+    rows = [(prose(kind, 60, i), kind) for i, kind in enumerate(list(SYLLABLES) * 150)]
+    found = language_id.fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    encoder = language_id.LanguageEncoder(found)
+    clean = [encoder.classify(prose(kind, 60, 5000 + i))[1] for i, kind in enumerate(list(SYLLABLES) * 40)]
+    assert np.mean(np.array(clean) >= language_id.MIN_SCORE) > 0.95
+    rng = random.Random(1)  # words of a language that was never learned
+    unknown = [" ".join("".join(rng.choices("zop wub kyx vaj fiq mub".split(), k=2)) for _ in range(300)) for _ in range(30)]
+    tied = [" ".join(prose(kind, 100, 7000 + i)[:-1] for kind in SYLLABLES) for i in range(10)]
+    assert np.mean([encoder.classify(text)[1] < language_id.MIN_SCORE for text in unknown + tied]) > 0.9
+
+
 def labelled(spark, make):
     rows = [(i, make(i % 2, i), i % 2) for i in range(160)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(900, None), (901, "")], "doc_id long, text string")
