@@ -1,4 +1,4 @@
-"""Shared Spark session and test-data locations."""
+"""Shared Spark session."""
 
 from __future__ import annotations
 
@@ -9,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.001") -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="quotepanel-tests-")

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from quotepanel.schemas import PRICE_LINE_SCHEMA
 
 
+def data_root() -> str:
+    """The folder that holds the data folders."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def line(line_id, ticker, date, close, volume=100, landed="2026-01-01 00:00:00", open_=None):
     """One landed price line (made up for the tests) of ``ticker``'s CSV file."""
     c = None if close is None else float(close)
