@@ -11,6 +11,7 @@ from quotepanel.llm.html_paths import extract_main_text
 from quotepanel.llm.language_id import fit_dictionaries, identify_languages
 from quotepanel.llm.licences import fit_licence_model, licence_notices
 from quotepanel.llm.packing import pack_documents
+from quotepanel.llm.piece_tokens import decoded, encoded
 from quotepanel.llm.quality_cnn import fit_quality, quality_column
 from quotepanel.llm.rows import fold
 from quotepanel.llm.simhash_dedup import near_duplicates
@@ -85,3 +86,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def piece_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document in SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    tokens = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text")).alias("ids"))
+    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded(F.col("ids")), 256).alias("decoded_sha256"))
