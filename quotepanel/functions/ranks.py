@@ -1,16 +1,10 @@
 """Exact ranks, quantiles and ROC areas without gathering a group in one task.
 
 A plain window ordered over a whole group, or Spark's exact ``percentile``,
-holds every value of the group in one task.  Here the work is split in two
-levels instead:
-
-1. an approximate quantile sketch (bounded memory) cuts each group's ordered
-   values into ``n_ranges`` ranges;
-2. a small table of per-range totals gives each range its starting offset, and
-   an exact running sum inside each range finishes the job.
-
-Each task therefore sees about ``values / n_ranges`` rows, and the answer is
-still exact: the sketch only decides where the ranges split.
+holds every value of the group in one task.  Here ordered values are cut into
+ranges instead: running totals add what the ranges before hold to an exact sum
+inside each range, and quantiles sort only the ranges that a wanted position
+falls into, after counting the others.
 """
 
 from __future__ import annotations
@@ -22,11 +16,10 @@ from pyspark.sql import functions as F
 
 from quotepanel.session import materialize
 
-
-def default_ranges(df: DataFrame) -> int:
-    """Number of ranges: twice the shuffle parallelism, at least 8."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 2 * parts)
+#: A quantile is looked for in a range of about two in so many values.
+QUANTILE_RANGES = 1000
+#: Tables of up to this many groups are broadcast; larger ones join by shuffle.
+BROADCAST_GROUPS = 100_000
 
 
 def running_totals(
@@ -39,26 +32,20 @@ def running_totals(
     """Add ``<w>_before``: the sum of ``w`` over earlier rows of the same group.
 
     ``df`` must be unique on ``group_cols + [order_col]`` and ``order_col``
-    must be non-null.  "Earlier" means a smaller ``order_col``.
+    must be non-null.  "Earlier" means a smaller ``order_col``.  Rows are
+    dealt out in ranges of groups and values together, so a large group is
+    spread over many tasks.
     """
-    g = list(group_cols)
-    r = n_ranges or default_ranges(df)
-    if r > 1:
-        probs = [i / r for i in range(1, r)]
-        accuracy = max(10000, 20 * r)
-        sketch = F.percentile_approx(order_col, probs, accuracy).alias("_bounds")
-        if g:
-            tagged = df.join(df.groupBy(*g).agg(sketch), g, "left")
-        else:
-            # One group: the cut points are a short list of r - 1 values.
-            row = df.agg(sketch).first()
-            cuts = sorted(set(row[0] or [])) if row is not None else []
-            tagged = df.withColumn("_bounds", F.array(*[F.lit(c) for c in cuts]) if cuts else F.array())
-        in_range = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-        tagged = tagged.withColumn("_range", F.coalesce(in_range, F.lit(0))).drop("_bounds")
-    else:
-        tagged = df.withColumn("_range", F.lit(0))
+    order = [*group_cols, order_col]
+    ranges = df.repartitionByRange(n_ranges, *order) if n_ranges else df.repartitionByRange(*order)
+    tagged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    return totals_over_ranges(tagged, group_cols, order_col, weight_cols).drop("_range")
+
 
+def totals_over_ranges(tagged: DataFrame, group_cols: Sequence[str], order_col: str,
+                       weight_cols: Sequence[str]) -> DataFrame:
+    """Running totals of rows whose ``_range`` rises with ``order_col`` within each group."""
+    g = list(group_cols)
     totals = tagged.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols])
     before_range = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -70,7 +57,7 @@ def running_totals(
     out = tagged.join(offsets, g + ["_range"], "inner")
     for w in weight_cols:
         out = out.withColumn(f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
-    return out.drop("_range", *[f"_o_{w}" for w in weight_cols])
+    return out.drop(*[f"_o_{w}" for w in weight_cols])
 
 
 def exact_quantiles(
@@ -79,7 +66,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    n_ranges: int | None = None,
+    n_ranges: int = QUANTILE_RANGES,
 ) -> DataFrame:
     """Linear-interpolated quantiles of the non-null values, per group.
 
@@ -89,39 +76,42 @@ def exact_quantiles(
     (the non-null count) and one column per probability (``q0``, ``q1``, ...
     unless ``names`` is given).  A group with no values yields no row when
     grouped, and NULL quantiles with ``n = 0`` when not grouped.
+
+    ``df`` is read twice.  The first pass sketches two values around each
+    position; the second counts the values outside those ranges and keeps only
+    the distinct ones inside.  Should a sketch miss, all values are ranked.
     """
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # Read by the range cuts, the range totals and the ranks: computed once.
-    counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranked = running_totals(counts, g, "_v", ["_c"], n_ranges)
-
-    if g:
-        sizes = counts.groupBy(*g).agg(F.sum("_c").alias("n"))
-        ranked = ranked.join(sizes, g, "inner")
-        n = F.col("n")
-    else:
-        total = counts.agg(F.sum("_c")).first()[0] or 0
-        n = F.lit(total).cast("long")
-        ranked = ranked.withColumn("n", n)
-
-    picks = []
+    around = [min(max(p + side / n_ranges, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    edges = materialize(vals.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", around, 10 * n_ranges).alias("_around")))
+    near = F.broadcast(edges) if not g or edges.count() <= BROADCAST_GROUPS else edges
+    both = vals.join(near, g) if g else vals.crossJoin(near)
+    low, high = (lambda i: F.col("_around")[2 * i]), (lambda i: F.col("_around")[2 * i + 1])
+    wanted, passed = F.lit(False), F.lit(0)
+    for i in range(len(probs)):
+        wanted = wanted | F.col("_v").between(low(i), high(i))
+        passed = passed + (F.col("_v") > low(i)).cast("int") + (F.col("_v") > high(i)).cast("int")
+    counts = materialize(both.groupBy(*g, passed.alias("_range"), F.when(wanted, F.col("_v")).alias("_v"))
+                         .agg(F.count(F.lit(1)).alias("_c")))
+    ranked = totals_over_ranges(counts, g, "_v", ["_c"])
+    ranked = ranked.join(near.drop("_around"), g) if g else ranked.crossJoin(near.drop("_around"))
+
+    picks, cols, missed = [], [*g, F.coalesce("n", F.lit(0)).cast("long").alias("n")], F.lit(False)
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(float(p))
         for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("_c_before") <= k) & (k < F.col("_c_before") + F.col("_c"))
             picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{side}{i}"))
-    agg = ranked.groupBy(*g).agg(F.max("n").alias("n"), *picks) if g else ranked.agg(*picks)
-    if not g:
-        agg = agg.withColumn("n", n)
-    cols = [*g, F.col("n").cast("long").alias("n")]
-    for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        frac = pos - F.floor(pos)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        cols.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(names[i]))
-    return agg.select(*cols)
+        missed = missed | lo.isNull() | hi.isNull()
+        cols.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * (pos - F.floor(pos))).alias(names[i]))
+    found = materialize(ranked.groupBy(*g).agg(F.max("n").alias("n"), *picks))
+    if n_ranges > 1 and not found.where((F.col("n") > 0) & missed).isEmpty():
+        return exact_quantiles(df, value_col, probs, g, names, n_ranges=1)
+    return found.select(*cols)
 
 
 def roc_auc(

@@ -126,14 +126,16 @@ def capped_stage(stage: DataFrame, return_caps: tuple) -> DataFrame:
 
 def feature_caps(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The winsorising caps the feature build applies, fitted before ``cutoff``."""
-    return caps_of_stage(raw_stage(panel), cutoff)
+    return caps_of_stage(materialize(raw_stage(panel)), cutoff)
 
 
 def caps_of_stage(stage: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """:func:`feature_caps` from an already computed :func:`raw_stage`."""
     ret_caps = fit_caps(stage, cutoff, ["daily_return"], lower_for=["daily_return"])
     ret = collect_caps(ret_caps)["daily_return"]
-    rest = fit_caps(capped_stage(stage, ret), cutoff, VOLATILITY_COLUMNS + VOLUME_COLUMNS)
+    capped = VOLATILITY_COLUMNS + VOLUME_COLUMNS
+    # Fitting reads its input twice; the windows over it are computed once.
+    rest = fit_caps(materialize(capped_stage(stage, ret).where(before(cutoff)).select("published_date", *capped)), cutoff, capped)
     return ret_caps.unionByName(rest)
 
 
@@ -163,10 +165,6 @@ def build_features(panel: DataFrame, cutoff=DEFAULT_CUTOFF, caps: dict | None =
     return full.where(complete).select(*FEATURE_TABLE_COLUMNS)
 
 
-def caps_as_dict(caps: DataFrame) -> dict:
-    return collect_caps(caps)
-
-
 def fit_caps_approx(df: DataFrame, cutoff, columns: Sequence[str], lower_for: Sequence[str] = (),
                     accuracy: int = 100000) -> DataFrame:
     """As :func:`fit_caps`, from a bounded-memory quantile sketch.
