@@ -104,7 +104,7 @@ def listings_per_year(panel: DataFrame) -> DataFrame:
 
 
 def history_length_histogram(panel: DataFrame, bins: int = 30) -> DataFrame:
-    return equal_width_histogram(history_length(panel), "n_rows", bins)
+    return equal_width_histogram(materialize(history_length(panel)), "n_rows", bins)
 
 
 def feature_histograms(features: DataFrame, columns: Sequence[str] = HISTOGRAM_FEATURES, bins: int = 50) -> DataFrame:
@@ -183,12 +183,10 @@ def momentum_accuracy_by_ticker(panel: DataFrame, min_rows: int = 750, cutoff="2
     Directions and labels are computed over each whole history before the
     split, so the first test row still sees its previous close.
     """
-    lengths = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("_len"))
-    long_enough = panel.join(lengths.where(F.col("_len") >= min_rows).select("ticker"), "ticker", "left_semi")
-    marked = long_enough.select(*KEY, today_direction_col().alias("today_direction"),
-                                next_day_target_col().alias("target_up"))
+    marked = panel.select(*KEY, today_direction_col().alias("today_direction"), next_day_target_col().alias("target_up"),
+                          F.count(F.lit(1)).over(Window.partitionBy("ticker")).alias("_len"))
     test = marked.where(
-        (F.col("published_date") >= F.lit(as_date(cutoff)))
+        (F.col("_len") >= min_rows) & (F.col("published_date") >= F.lit(as_date(cutoff)))
         & F.col("today_direction").isNotNull() & F.col("target_up").isNotNull()
     )
     per = test.groupBy("ticker").agg(

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotepanel.schemas import KEY, PANEL_COLUMNS, PRICE_COLUMNS
+from quotepanel.schemas import KEY, PRICE_COLUMNS
 from quotepanel.sources.landing import quarantined_lines, tag_lines, valid_lines
 
 
@@ -75,12 +75,14 @@ def panel_counted(lines: DataFrame, min_rows: int = 750, keep_line_id: bool = Fa
     """The panel of the tickers with at least ``min_rows`` raw lines.
 
     Repeated and malformed lines count towards qualification but never
-    appear in the result.
+    appear in the result.  Lines are counted as they are reduced to one row
+    for each day, so the counts need no shuffle of raw lines.
     """
-    tagged = tag_lines(lines)
-    counts = tagged.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"))
-    qualified = restrict_to_tickers(tagged, qualify_tickers(counts, min_rows))
-    return dedup_keep_last(valid_lines(qualified), keep_line_id)
+    days = tag_lines(lines).groupBy("ticker", F.col("trade_date").alias("published_date")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.max(F.struct("line_id", *PRICE_COLUMNS)).alias("_last"))
+    days = days.withColumn("_lines", F.sum("_lines").over(Window.partitionBy("ticker")))
+    kept = days.where((F.col("_lines") >= min_rows) & F.col("published_date").isNotNull())
+    return kept.select(*KEY, *[f"_last.{c}" for c in PRICE_COLUMNS], *(["_last.line_id"] if keep_line_id else []))
 
 
 def quarantine(lines: DataFrame, summary: DataFrame | None = None, min_rows: int = 750,
@@ -111,7 +113,3 @@ def panel_summary(panel: DataFrame) -> dict:
         F.max("published_date").alias("last_date"),
     ).first()
     return row.asDict()
-
-
-def select_panel(df: DataFrame) -> DataFrame:
-    return df.select(*PANEL_COLUMNS)

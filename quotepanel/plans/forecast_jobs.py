@@ -1,6 +1,6 @@
 """Jobs that check logged direction forecasts against realised outcomes.
 
-Every job starts from :func:`outcomes_of`: the surviving emission of each
+Every job starts from the forecasts matched with their outcomes: the surviving emission of each
 forecast joined with the full panel's next-day label and 20-row volatility.
 The slices that follow are grouped aggregates by model version.
 """
@@ -25,7 +25,7 @@ def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcomes_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts with their outcomes, checkpointed since every slice reads them."""
+    """Forecasts with their outcomes, checkpointed for reports that read them more than once."""
     return materialize(match_outcomes(forecast_log(spark, data_dir), panel(spark, data_dir, qualify=False, columns=CLOSE)))
 
 
@@ -81,7 +81,7 @@ HAVING count(*) >= 100
 
 
 def accuracy_by_ticker(spark: SparkSession, data_dir: str, min_rows: int = 100) -> DataFrame:
-    return ev.accuracy_by_ticker(outcomes_of(spark, data_dir), VERSION, min_rows)
+    return ev.accuracy_by_ticker(forecast_outcomes(spark, data_dir), VERSION, min_rows)
 
 
 def forecast_accuracy_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ SELECT model_version, tn, fp, fn, tp, [[tn, fp], [fn, tp]] AS confusion_matrix F
 
 
 def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.confusion_matrix(outcomes_of(spark, data_dir), VERSION)
+    return ev.confusion_matrix(forecast_outcomes(spark, data_dir), VERSION)
 
 
 FORECAST_METRICS_SQL = f"""
@@ -143,7 +143,7 @@ FROM (
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.classification_metrics(outcomes_of(spark, data_dir), VERSION)
+    return ev.classification_metrics(forecast_outcomes(spark, data_dir), VERSION)
 
 
 def forecast_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ GROUP BY model_version, as_of_date
 
 
 def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.daily_accuracy(outcomes_of(spark, data_dir), "as_of_date", VERSION)
+    return ev.daily_accuracy(forecast_outcomes(spark, data_dir), "as_of_date", VERSION)
 
 
 FORECAST_BACKTEST_SQL = f"""

@@ -288,11 +288,11 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.class_balance(features(spark, data_dir))
+    return explore.class_balance(features_of(stored_panel(spark, data_dir)))
 
 
 def time_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.time_split_counts(features(spark, data_dir), DEFAULT_CUTOFF)
+    return explore.time_split_counts(features_of(stored_panel(spark, data_dir)), DEFAULT_CUTOFF)
 
 
 MOMENTUM_ACCURACY_BY_TICKER_SQL = f"""

@@ -25,11 +25,6 @@ def read_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICE_LINE_SCHEMA.fields])
 
 
-def read_price_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed lines from any Parquet location with an explicit schema."""
-    return spark.read.schema(PRICE_LINE_SCHEMA).parquet(path)
-
-
 def ticker_col(path: str = "file_path") -> Column:
     return ticker_from_path(path).alias("ticker")
 
