@@ -22,8 +22,14 @@ from quotepanel.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no learned language fits better than the others."""
-    found = language_column(F.col("text"), fit_dictionaries(docs))
+    """Drop documents without a letter, and those that no learned language fits better than the others.
+
+    Where no document has a language to learn from, all stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = language_column(F.col("text"), dictionaries)
     return docs.where(found["accepted"])
 
 
