@@ -29,7 +29,7 @@ TURN, MORE, END = "<|turn|>", "<|more|>", "<|end|>"
 CONTROL = (TURN, MORE, END, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
 WINDOW_TOKENS = 1024
 HISTORY_TOKENS = 192
-SYSTEM_TOKENS = 256
+SYSTEM_TOKENS = 768
 TRAINED_ROLE = "assistant"
 
 #: Control strings with any number of backslashes after their first character.
@@ -72,8 +72,12 @@ class ConversationWriter:
         self.current, self.system, self.recent = _Window(), None, []
 
     def _fresh(self) -> _Window:
-        """A window with the context that is repeated: the system turn, then the last turns that fit."""
-        window, history, room = _Window(), [], self.history_limit
+        """A window with the context that is repeated: the system turn, then the last turns that fit.
+
+        A quarter of the window is left to new text, so a long system turn leaves less room for history.
+        """
+        taken = self.system[2] if self.system else 0
+        window, history, room = _Window(), [], min(self.history_limit, self.limit * 3 // 4 - taken)
         for turn in reversed(self.recent):
             if turn[2] > room:
                 break
@@ -105,8 +109,10 @@ class ConversationWriter:
             tokens = frame + self._length(body)
         self.current.add(opening, role, body, tokens, target)
         if role == "system":
-            if tokens <= self.system_limit and opening == TURN:
-                self.system = whole
+            cut = len(whole[1])
+            if whole[2] > self.system_limit:
+                cut = self._fitting(whole[1], max(1, self.system_limit - frame))
+            self.system = (role, whole[1][:cut], frame + self.count(whole[1][:cut]))
         else:
             # Older turns than the history holds are never repeated.
             self.recent = [*self.recent, whole][-self.history_limit:] if opening == TURN else []
@@ -136,14 +142,14 @@ def format_conversations(turns: DataFrame, window: int = WINDOW_TOKENS, history:
     Columns: ``conv_id``, ``window`` from 0, ``text``, ``targets`` (start and
     end of every trained stretch, in code points), ``new_from`` (what stands
     before is repeated context) and ``tokens``, at most ``window`` with each
-    turn encoded by itself.  A system turn over ``system`` tokens is not
-    repeated.  Null roles and texts count as empty; rows without a
+    turn encoded by itself.  Every later window repeats the system turn, of one
+    over ``system`` tokens the beginning.  Null roles and texts count as empty; rows without a
     conversation id form one conversation; a repeated turn number is a turn of
     its own, ordered by role and text.  Turns are sorted by Spark and read as
     a stream, so a conversation's length doesn't matter to memory.
     """
-    if window < 4 * max(history, 32) or window < 2 * system + history:
-        raise ValueError("a window must hold the system turn and the history twice over")
+    if window < 4 * max(history, 32) or window * 3 < system * 4:
+        raise ValueError("a quarter of the window must be left beside the system turn, and three beside the history")
     path = vocabulary or vocabulary_path()
     # As text, ids pass through pandas unchanged even where some are null.
     id_type = turns.schema["conv_id"].dataType

@@ -39,6 +39,12 @@ OUTSIDE_WORDS = frozenset(
     "navigation newsletter notice notices pager pagination popup promo recommended related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
 HEADER_WORDS = frozenset(("header", "masthead"))
+#: Words that say nothing about what an element holds.  Sections of an article are often named after their topic, such
+#: as "form-validation", so within it a mark counts only if its name has no other words than these and the above.
+NEUTRAL_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container content entry group inline inner item items left "
+    "link links list main module outer page panel post posts right section site slot title top unit wrap wrapper".split())
+HEADING = re.compile("h[1-6]")
 #: A paragraph, item, row or cell ends where the next one starts, up to one of these.
 ENDS_BEFORE = {"p": CONTAINERS, "li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"},
                "th": {"table"}, "option": {"select"}}
@@ -50,27 +56,31 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @lru_cache(maxsize=20_000)
-def describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's label for paths, and whether it is outside the main text always, by its marks, or as a header."""
+def describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """An element's label for paths, and whether it is outside the main text always, by its marks, or as a header.
+
+    The last value tells whether the marks count within an article too.
+    """
     values = {}
     for name, value in _ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), html.unescape(value.strip("\"'")))
     classes = values.get("class", "").split()
     label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in classes})])
     if tag in ("html", "body", "main"):
-        return label, False, False, False
+        return label, False, False, False, False
     marks = [*classes, *values.get("id", "").split(), *values.get("role", "").split()]
-    parts = set()
+    parts, plain = set(), tag == "form"
     for mark in marks:
         words = [w.lower() for w in _PART.findall(mark)]
         if words and words[0] not in ("has", "no", "with", "without"):
             parts.update(words)
+            plain |= not OUTSIDE_WORDS.isdisjoint(words) and OUTSIDE_WORDS | NEUTRAL_WORDS >= set(words)
     hidden = ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
               or re.search(r"display\s*:\s*none", values.get("style", ""), re.I))
     if tag == "article":
-        return label, False, bool(parts & OUTSIDE_WORDS), False
+        return label, False, bool(parts & OUTSIDE_WORDS), False, plain
     return (label, bool(tag in OUTSIDE or hidden), tag == "form" or bool(parts & OUTSIDE_WORDS),
-            tag == "header" or bool(parts & HEADER_WORDS))
+            tag == "header" or bool(parts & HEADER_WORDS), plain and not HEADING.fullmatch(tag))
 
 
 class Page:
@@ -159,8 +169,9 @@ class Page:
                 self._end_before(name, ENDS_BEFORE[name])
         if tag in VOID or tag in RAW:
             return
-        label, outside, marked, header = describe(tag, attributes)
+        label, outside, marked, header, plain = describe(tag, attributes)
         _, node, mark, _ = self._open[-1]
+        marked = marked and (plain or tag == "article" or not self._within_article(node))
         if outside:
             mark = -1
         elif mark >= 0 and tag != "article" and (marked or (header and not self._within_article(node))):

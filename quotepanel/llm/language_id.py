@@ -42,7 +42,6 @@ FILLER = bytes(128)
 #: Decisions with a lower score are not accepted; the least gap scores this much.
 MIN_SCORE = 0.5
 
-_LETTER = re.compile(r"[^\W\d_]")
 _RESULT = "lang_pred string, score double, accepted boolean"
 
 
@@ -132,7 +131,7 @@ class LanguageEncoder:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The nearest language and a score from 0, for a tie, towards 1; the least gap scores 0.5."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         language, gap = self.nearest(text)
         return language, gap / (gap + self.least_gap) if gap else 0.0

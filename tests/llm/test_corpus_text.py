@@ -192,3 +192,34 @@ def test_licence_threshold_has_the_fewest_errors():
     assert licences.best_threshold([]) == licences.best_threshold([(0.2, False), (0.9, True)]) == 0.5
     assert 0.7 < licences.best_threshold([(0.2, False), (0.7, False), (0.9, True)]) < 0.9
     assert 0.1 < licences.best_threshold([(0.1, False), (0.3, True), (0.9, True)]) < 0.3
+
+
+@pytest.mark.parametrize("words", [20, 600, 3000])
+def test_every_window_repeats_the_system_turn(spark, words):
+    # Made-up turns of plain words.
+    rule = " ".join(["rule"] * words)
+    rows = [(1, 0, "system", rule)] + [(1, t, ("assistant", "user")[t % 2], f"turn{t} " * 60) for t in range(1, 30)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_conversations(turns).orderBy("window").collect()
+    assert len(windows) > 3 and all(w.tokens <= chat_windows.WINDOW_TOKENS for w in windows)
+    start = f"<|turn|>system\n{' '.join(['rule'] * min(words, 700))}"
+    later = [w for w in windows if f"<|more|>system" not in w.text]
+    assert len(later) > 3 and all(w.text.startswith(start) for w in later)
+    if words == 20:  # with room left, the last turns are repeated too
+        assert all(w.text[:w.new_from].count("<|turn|>") > 1 for w in later[1:])
+
+
+def test_signs_without_letters_have_no_language():
+    encoder = language_id.LanguageEncoder({"en": b"the and of to in", "de": b"der die das und zu"})
+    assert [encoder.classify(t)[0] for t in ("½", "² ³", "12 34", "", None)] == ["und"] * 5
+    assert encoder.classify("½ the")[0] in ("en", "de")
+
+
+def test_sections_of_an_article_may_be_named_after_anything():
+    body = "Some words of the article that go on for a while. " * 4
+    page = f"""<body><nav>Menu</nav><article><h1>Title</h1><p>{body}</p><section id='form-validation'><p>One.</p></section>
+        <div id='search-trees'>Two.</div><p class='social-history'>Three.</p><h2 id='related'>Four</h2>
+        <div class='ad'>Buy</div><div class='share-buttons'>Share</div><div id='comments'><p>First!</p></div>
+        <aside>More</aside><p>{body}</p></article><div class='related-posts'>Others</div></body>"""
+    text = html_paths.Page(page).text(None)
+    assert text == " ".join(["Title", body.strip(), "One. Two. Three. Four", body.strip()])
