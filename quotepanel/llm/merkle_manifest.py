@@ -1,9 +1,9 @@
 """A Merkle manifest of a dataset: one digest for the whole, and for every row a proof that it belongs.
 
 Each row is a leaf.  The leaves of a group, such as a language, form a tree,
-and the groups' roots form another one above them.  A level is built by
-self-joins: the first node of every run of siblings fetches the others by
-their computed positions and emits the parent.
+and the groups' roots form another one above them.  A level is built by a
+self-join: the first node of every run of siblings fetches the others by their
+computed positions and emits the parent.
 """
 
 from __future__ import annotations
@@ -53,15 +53,13 @@ def parents(nodes: DataFrame) -> DataFrame:
     ``run`` holds the children's digests one after the other.
     """
     nodes = nodes.where("n > 1")
-    slot = F.col("at") % FANOUT
-    runs = nodes.where(slot == 0).select(*NODE, "n", F.col("digest").alias("_0"))
-    for offset in range(1, FANOUT):
-        siblings = nodes.where(slot == offset).select(
-            "tree", (F.col("at") - offset).alias("at"), F.col("digest").alias(f"_{offset}"))
-        runs = runs.join(siblings, NODE, "left")
-    run = F.concat_ws("", *[f"_{offset}" for offset in range(FANOUT)])
-    return runs.select("tree", (F.col("at") / FANOUT).cast("long").alias("at"),
-                       F.ceil(F.col("n") / FANOUT).alias("n"), run.alias("run"), F.sha2(run, 256).alias("digest"))
+    first = nodes.where(F.col("at") % FANOUT == 0).select(
+        "tree", F.col("at").alias("first"), "n", F.explode(F.sequence(F.lit(0), F.lit(FANOUT - 1))).alias("offset"))
+    runs = first.withColumn("at", F.col("first") + F.col("offset")).join(nodes.select(*NODE, "digest"), NODE)
+    run = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("offset", "digest"))), lambda child: child["digest"]), "")
+    return runs.groupBy("tree", "first").agg(F.max("n").alias("n"), run.alias("run")).select(
+        "tree", (F.col("first") / FANOUT).cast("long").alias("at"), F.ceil(F.col("n") / FANOUT).alias("n"), "run",
+        F.sha2("run", 256).alias("digest"))
 
 
 def levels_above(leaves: DataFrame) -> list[DataFrame]:
