@@ -26,10 +26,10 @@ from sentencepiece import SentencePieceProcessor
 MODEL = "piece_bpe_32k.model"
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: Where no piece spans two words (one does have "²."): before spaces, between a letter and a sign after it, and at line ends.
-WORD = re.compile(rf"{SPACE}*[^\W\d_²]+(?!\w)|{SPACE}*[^{SPACE}\n]+?(?:(?=[{SPACE}\n])|\Z|(?<=[^\W\d_²])(?=\W))|{SPACE}+|\n")
-#: Words and pairs of pieces that a worker remembers, some 100 MB each.
-CACHED = 500_000
+#: Words that no piece spans: a letter or digit ends one if a space, a line end or a sign ("_" and "²" included) follows.
+WORD = re.compile(rf"{SPACE}*[^\W_²]+|{SPACE}*(?:[^\w{SPACE}\n]|[_²])+[^\W_²]*|{SPACE}+|\n")
+#: Words and pairs of pieces that a worker remembers, some 200 and 50 MB.
+CACHED_WORDS, CACHED_PAIRS = 1_000_000, 500_000
 
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -64,25 +64,29 @@ class PieceCodec(dict):
         for piece in self.ids:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
+        self.reach = max(map(len, self.ids))
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), "")
                         for piece in self.ids}
         self.fitting, self.pairs = defaultdict(dict), 0
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short ``text`` by merging: the best pair first, of equals the leftmost."""
+        score, none = self.scores.get, -float("inf")
         pieces = list(text)
-        while len(pieces) > 1:
-            scores = [self.scores.get(a + b, -float("inf")) for a, b in zip(pieces, pieces[1:])]
-            best = max(scores)
-            if best == -float("inf"):
-                break
+        scores = [score(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        while scores and (best := max(scores)) > none:
             at = scores.index(best)
             pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(pieces[at - 1] + pieces[at], none)
+            if at < len(scores):
+                scores[at] = score(pieces[at] + pieces[at + 1], none)
         return pieces
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether merging leaves ``piece`` whole and apart from ``before`` (empty at the start of a word)."""
-        if self.pairs == CACHED:
+        if self.pairs == CACHED_PAIRS:
             self.fitting.clear()
             self.pairs = 0
         self.pairs += 1
@@ -90,29 +94,32 @@ class PieceCodec(dict):
         self.fitting[before][piece] = fits
         return fits
 
+    def longest(self, text: str, at: int) -> str:
+        """The longest piece that ``text`` has at ``at``."""
+        return next(self.matcher.iter_long(text[at:at + self.reach]))[1]
+
     def pieces(self, text: str) -> list[str]:
         """The encoding of ``text``, which has only letters of the model."""
-        longest = [""] * (len(text) + 1)
-        for last, piece in self.matcher.iter(text):
-            longest[last + 1 - len(piece)] = piece
         failed = bytearray(len(text) // 8 + 1)  # a bit for each position
-        found, at, piece, before = [], 0, longest[0], ""
-        while at < len(text):
+        found, at, before, piece = [], 0, "", self.longest(text, 0)
+        while True:
             fitting = self.fitting[before]
             while piece:
-                end = at + len(piece)
                 fits = fitting.get(piece)
-                if (self.fits(before, piece) if fits is None else fits) and not failed[end >> 3] >> (end & 7) & 1:
-                    break
+                if self.fits(before, piece) if fits is None else fits:
+                    end = at + len(piece)
+                    if not failed[end >> 3] >> (end & 7) & 1:
+                        break
                 piece = self.shorter[piece]
-            if piece:
-                found.append(piece)
-                at, before, piece = end, piece, longest[end]
-            else:
+            if not piece:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 at, before = at - len(piece), found[-1] if found else ""
-        return found
+                continue
+            found.append(piece)
+            if end == len(text):
+                return found
+            at, before, piece = end, piece, self.longest(text, end)
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I")
@@ -120,7 +127,7 @@ class PieceCodec(dict):
             run = "".join(letters)
             ids.extend(map(self.ids.__getitem__, self.pieces(run)) if known else map(self.bytes_ids.__getitem__, run.encode()))
         ids = ids.tobytes()
-        if len(self) < CACHED and len(word) < 64:
+        if len(self) < CACHED_WORDS and len(word) < 64:
             self[word] = ids
         return ids
 
