@@ -20,6 +20,11 @@ from quotepanel.session import stored
 #: Word positions that each seed looks at; the others are free to differ.
 SEEDS = ((0, 1, 3, 6, 8), (0, 2, 3, 7, 8))
 SPAN = 9
+#: Seeds of items under ``LONG_ITEM`` words.  With a fifth of the words replaced, one of them always hits.
+SHORT_SEEDS = ((0, 1, 2), (0, 1, 3))
+LONG_ITEM = 12
+#: Items with fewer words are too short to tell a leak from chance.
+LEAST_WORDS = 5
 #: Words compared around a hit, or the whole item where it is shorter.
 WINDOW = 25
 MIN_EQUAL = 0.8
@@ -39,17 +44,17 @@ def seed(codes: Column, at: Column, positions: tuple[int, ...]) -> Column:
 
     Word codes stay below 2**48, so that the weighted sum can't overflow.
     """
-    parts = [F.get(codes, at + p) * factor for p, factor in zip(positions, _FACTORS, strict=True)]
+    parts = [F.get(codes, at + p) * factor for p, factor in zip(positions, _FACTORS)]
     return reduce(lambda x, y: x + y, parts)
 
 
-def _with_seeds(rows: DataFrame) -> DataFrame:
-    """Add ``words``, and a row for each position ``at`` and ``kind`` of seed with its ``seed``."""
+def _with_seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """Add ``words``, and a row for each position ``at`` and ``kind`` of seed, a number in ``masks``, with its ``seed``."""
     coded = (rows.withColumn("words", words_of(F.col("text"))).drop("text")
              .withColumn("codes", F.transform("words", lambda w: F.shiftrightunsigned(F.xxhash64(w), 16))))
     # The outer form keeps the optimiser from testing the codes for emptiness below, which would compute them twice.
     each = coded.select("*", F.posexplode_outer("codes").alias("at", "code"))
-    seeds = F.array(*[seed(F.col("codes"), F.col("at"), positions) for positions in SEEDS])
+    seeds = F.array(*[seed(F.col("codes"), F.col("at"), positions) for positions in masks])
     return (each.select("*", F.posexplode(seeds).alias("kind", "seed")).drop("codes", "code")
             .where(F.col("seed").isNotNull()))
 
@@ -62,16 +67,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     with the document; at least ``min_equal`` of them must be equal in place.
     Columns: the ids, ``equal_words`` and ``compared_words`` of the best
     alignment and ``doc_word``, where it starts in the document.  Null and
-    empty texts match nothing, nor do items under ``SPAN`` words, too short
-    to tell a leak from chance.  Items of equal words are each reported, and
+    empty texts match nothing, nor do items under ``LEAST_WORDS`` words, too
+    short to tell a leak from chance.  Items of equal words are each reported, and
     repeated rows give one pair.  Other columns are not read.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
-    seeds = stored(_with_seeds(items).groupBy("kind", "seed", "at", "words").agg(
+    own = _with_seeds(items, SEEDS + SHORT_SEEDS).where(F.size("words") >= LEAST_WORDS).where(
+        (F.size("words") >= LONG_ITEM) == (F.col("kind") < len(SEEDS)))
+    seeds = stored(own.groupBy("kind", "seed", "at", "words").agg(
         F.collect_set("item_id").alias("item_ids")).withColumn(
             "block", F.pmod(F.xxhash64("seed"), F.lit(1 << 16))), "decontamination/seeds")
     blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    masks = SEEDS if seeds.where(F.col("kind") >= len(SEEDS)).isEmpty() else SEEDS + SHORT_SEEDS
+    rows = _with_seeds(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), masks)
     found = [_verified(rows, seeds.where(F.col("block") % blocks == number), min_equal) for number in range(blocks)]
     best = reduce(DataFrame.unionByName, found).groupBy("id", "item_id").agg(
         F.max(F.struct("equal_words", "compared_words", "doc_word")).alias("best"))
@@ -79,9 +87,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 
 def _verified(rows: DataFrame, seeds: DataFrame, min_equal: float) -> DataFrame:
-    """Hits of one block of benchmark seeds whose surroundings agree."""
+    """Hits of one block of benchmark seeds in the seeds of documents, where the surroundings agree."""
     seeds = seeds.select("kind", "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"), "item_ids")
-    hits = _with_seeds(rows).join(F.broadcast(seeds), ["kind", "seed"])
+    hits = rows.join(F.broadcast(seeds), ["kind", "seed"])
     # The compared stretch has the seed in its middle and stays within the item.
     length = F.least(F.size("item_words"), F.lit(WINDOW))
     first = F.greatest(F.lit(0), F.least(F.col("item_at") + SPAN // 2 - WINDOW // 2, F.size("item_words") - length))

@@ -128,6 +128,22 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_altered_items_of_every_length_are_found(spark):
+    rng, items, rows = random.Random(6), [], []
+    for n in [*range(5, 31)] * 4:
+        words, at = prose(n, 1000 + len(items)), len(items)
+        items.append((at, " ".join(words)))
+        for place in rng.sample(range(n), n // 5):
+            words[place] = "other"
+        rows.append((at, " ".join(prose(60, 5000 + at) + words + prose(60, 9000 + at))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(table(spark, rows), benchmark).collect()}
+    hits = [(i, i) in found for i in range(len(rows))]
+    assert all(doc == item for doc, item in found)
+    assert all(hit for hit, (_, text) in zip(hits, items, strict=True) if len(text.split()) < 12)
+    assert np.mean(hits) >= 0.95
+
+
 def test_rows_are_removed_by_their_own_text(spark):
     item = " ".join(prose(30, 900))
     copied, other, third, unnamed = (" ".join(prose(200, 910 + i)) for i in range(4))
