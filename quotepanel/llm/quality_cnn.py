@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotepanel.llm.rows import sample_labelled
 
-#: Labelled texts read per class for training, and chunks used of each.
+#: Labelled texts read per class for training, and chunks drawn from a text whenever it is in a batch.
 TEXTS_PER_CLASS = 1000
 CHUNKS_PER_TEXT = 4
 CHUNK = 512
@@ -98,18 +98,23 @@ class ByteNetwork:
 
 
 def train(examples: list[tuple[int, str]], seed: int = 7) -> ByteNetwork:
-    """Fit the network to (label, text) pairs by Adam steps on class-balanced batches."""
+    """Fit the network to (label, text) pairs by Adam steps on class-balanced batches.
+
+    Every time a text is drawn, its chunks come from new places anywhere in it.
+    """
     rng = np.random.default_rng(seed)
     by_label: dict[int, list[np.ndarray]] = {0: [], 1: []}
     for label, text in examples:
-        rows = chunks(symbols(text))
-        by_label[label].append(rows[np.linspace(0, len(rows) - 1, CHUNKS_PER_TEXT).round().astype(int)])
+        codes = symbols(text)
+        by_label[label].append(codes if codes.size > CHUNK else chunks(codes)[0])
     net = ByteNetwork.fresh(seed)
     names = ("codes", "filters", "bias", "last", "offset")
     mean, square = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
     for step in range(1, STEPS + 1):
         labels = np.arange(BATCH) % 2
-        rows = np.concatenate([by_label[y][rng.integers(len(by_label[y]))] for y in labels])
+        texts = [by_label[y][rng.integers(len(by_label[y]))] for y in labels]
+        rows = np.concatenate([codes[rng.integers(codes.size - CHUNK + 1, size=(CHUNKS_PER_TEXT, 1)) + np.arange(CHUNK)]
+                               for codes in texts])
         responses = net.responses(rows, net.tables())
         top = responses.argmax(axis=1)  # chunk x filter
         strongest = np.take_along_axis(responses, top[:, None], axis=1)[:, 0] + net.bias
