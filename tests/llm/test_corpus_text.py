@@ -188,6 +188,23 @@ def test_wrapped_licence_notices(spark):
         [(f, 4, f) for f in notices] + [("two", 0, "mit"), ("two", 1, "cc-by"), ("no", 0, "unknown")])
 
 
+def test_licences_in_other_words_and_denied(spark):
+    notices = {  # none of these sentences is among the wordings learned from
+        "This library comes to you under the GNU Lesser General Public License": "lgpl",
+        "The server is offered under the AGPL-3.0": "agpl", "Made available under the terms of the ISC licence": "isc",
+        "Dedicated to the public under CC0 1.0": "cc0", "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "# SPDX-License-Identifier: MIT": "mit", "Distributed under GPLv3": "gpl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "The code is available under the terms of the MIT license": "mit",
+        "You can use it under the GPL, version 2 or later. It was not easy to write.": "gpl",
+        "These tools are not released under the MIT License": "unknown",
+        "Code in this folder is not covered by the Apache License": "unknown",
+        "She read a long paper about the GNU General Public License": "unknown"}
+    docs = spark.createDataFrame(list(notices.items()), "text string, doc_id string")
+    found = licences.licence_notices(docs, licences.fit_licence_model(docs.limit(0))).collect()
+    assert {r.paragraph: r.family for r in found} == notices and len(found) == len(notices)
+
+
 def test_licence_threshold_has_the_fewest_errors():
     assert licences.best_threshold([]) == licences.best_threshold([(0.2, False), (0.9, True)]) == 0.5
     assert 0.7 < licences.best_threshold([(0.2, False), (0.7, False), (0.9, True)]) < 0.9
