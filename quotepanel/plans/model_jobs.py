@@ -13,16 +13,18 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotepanel.functions.windows import by_ticker
 from quotepanel.operators import evaluation as ev
 from quotepanel.operators import models as m
-from quotepanel.operators.features import DEFAULT_CUTOFF
-from quotepanel.plans.common import features, log, output_path
+from quotepanel.operators.features import DEFAULT_CUTOFF, build_features
+from quotepanel.plans.common import features, log, output_path, stored_panel
 from quotepanel.schemas import FEATURE_COLUMNS, KEY, MODEL_ORDER
 from quotepanel.session import materialize, path_exists, work_dir
 from quotepanel.sources.sinks import write_csv_report, write_metrics_report
@@ -120,6 +122,18 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(m.feature_importances(model), "feature string, importance double")
 
 
+def fit_and_measure(train: DataFrame, test: DataFrame) -> tuple[m.Fitted, DataFrame]:
+    """Fit both classifiers on ``train``; the metrics of all four models on ``test``, a row for each."""
+    fitted = m.fit_models(train, FEATURE_COLUMNS, **FOREST)
+    scored_models = materialize(
+        m.score(fitted.logistic, test, keep=["target_up"]).withColumn("model", F.lit("logistic"))
+        .unionByName(m.score(fitted.forest, test, keep=["target_up"]).withColumn("model", F.lit("forest"))))
+    auc = ev.score_auc(scored_models, MODEL).select("model", "roc_auc")
+    baselines = baseline_scores(train, test).withColumn("predicted_proba", F.lit(None).cast("double"))
+    every = baselines.unionByName(scored_models.select(*baselines.columns))
+    return fitted, materialize(metrics_rows(every).join(auc, "model", "left"))
+
+
 def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Fit, score and compare the four models; store the report and the chosen model."""
     feats = features(spark, data_dir, cutoff)
@@ -127,18 +141,8 @@ def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     n_train, n_test = train.count(), test.count()
     log.info("train rows: %s, test rows: %s", n_train, n_test)
 
-    fitted = m.fit_models(train, FEATURE_COLUMNS, **FOREST)
-    scored_models = (
-        m.score(fitted.logistic, test, keep=["target_up"]).withColumn("model", F.lit("logistic"))
-        .unionByName(m.score(fitted.forest, test, keep=["target_up"]).withColumn("model", F.lit("forest")))
-    )
-    scored_models = materialize(scored_models)
-    auc = ev.score_auc(scored_models, MODEL).select("model", "roc_auc")
-    baselines = baseline_scores(train, test).withColumn("predicted_proba", F.lit(None).cast("double"))
-    every = baselines.unionByName(scored_models.select(*baselines.columns))
-    results = metrics_rows(every).join(auc, "model", "left")
-
-    aucs = {r["model"]: r["roc_auc"] for r in auc.collect()}
+    fitted, results = fit_and_measure(train, test)
+    aucs = {r["model"]: r["roc_auc"] for r in results.collect()}
     lo, fo = aucs.get("logistic"), aucs.get("forest")
     if fo is not None and (lo is None or fo >= lo):
         chosen = "forest"
@@ -162,6 +166,60 @@ def train_and_compare(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
                           "roc_auc", "chosen")
 
 
+def measured(train: DataFrame, test: DataFrame) -> DataFrame | None:
+    """Row counts and metrics of all four models; None without test rows or with only one class to learn."""
+    labels, tested = m.label_counts(train), m.label_counts(test)
+    if len(labels) < 2 or not tested:
+        return None
+    return fit_and_measure(train, test)[1].select(
+        "model", F.lit(sum(labels.values())).cast("long").alias("n_train"),
+        F.lit(sum(tested.values())).cast("long").alias("n_test"), F.lit(tested.get(1, 0)).cast("long").alias("n_up"),
+        "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
+MEASURED = ("model string, n_train long, n_test long, n_up long, accuracy double, precision double, recall double, "
+            "f1 double, roc_auc double")
+
+
+def walk_forward_comparison(spark: SparkSession, data_dir: str, years: Sequence[int] = range(2022, 2027)) -> DataFrame:
+    """The four models on each of ``years``, learned from the days before it.
+
+    An edge over the baselines that holds in every year is no luck of one
+    split.  Features are built anew for each year, since their caps may only
+    know earlier days.  A year that can't be measured has no rows.
+    """
+    closes = stored_panel(spark, data_dir)
+    results = spark.createDataFrame([], f"test_year int, {MEASURED}")
+    for year in years:
+        start = f"{year}-01-01"
+        feats = materialize(build_features(closes, start))
+        found = measured(m.train_rows(feats, start), m.test_rows(feats, start).where(F.year("published_date") == year))
+        if found is not None:
+            results = results.unionByName(found.withColumn("test_year", F.lit(year)))
+    return results.drop("n_up")
+
+
+def horizon_comparison(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 5, 20),
+                       cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The four models at forecasting whether the close is higher 1, 5 and 20 rows of its ticker later.
+
+    Only the label and the momentum baseline, which looks back as far as the
+    label looks ahead, depend on the horizon; the features don't.
+    """
+    closes = stored_panel(spark, data_dir)
+    moves = closes.select(*KEY, *[column for h in horizons for column in (
+        (F.lead("close", h).over(by_ticker()) > F.col("close")).cast("int").alias(f"up_{h}"),
+        F.coalesce(F.col("close") > F.lag("close", h).over(by_ticker()), F.lit(False)).cast("int").alias(f"rose_{h}"))])
+    feats = materialize(build_features(closes, cutoff).drop("target_up", "today_direction").join(moves, KEY))
+    results = spark.createDataFrame([], f"horizon int, {MEASURED}")
+    for h in horizons:
+        rows = feats.withColumnsRenamed({f"up_{h}": "target_up", f"rose_{h}": "today_direction"})
+        found = measured(m.train_rows(rows, cutoff), m.test_rows(rows, cutoff))
+        if found is not None:
+            results = results.unionByName(found.withColumn("horizon", F.lit(h)))
+    return results
+
+
 def scored_holdout(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Holdout rows scored by the stored chosen model, with error types."""
     _, _, test = split(spark, data_dir, cutoff)
@@ -205,10 +263,12 @@ __all__ = [
     "fit_logistic",
     "fit_random_forest",
     "forest_feature_importances",
+    "horizon_comparison",
     "latest_prediction",
     "majority_baseline",
     "momentum_baseline",
     "rescore_saved_model",
     "standardize_features",
     "train_and_compare",
+    "walk_forward_comparison",
 ]

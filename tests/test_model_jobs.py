@@ -66,3 +66,27 @@ def test_logistic_coefficients_are_optimal(spark, scratch_dir):
         p = 1 / (1 + np.exp(-x @ at))
         at -= np.linalg.solve(x.T @ (x * (w * p * (1 - p))[:, None]) + ridge, x.T @ (w * (p - y)) + ridge @ at)
     assert np.allclose(got, at, atol=1e-5)
+
+
+def test_every_year_is_measured_on_models_of_earlier_days(spark, scratch_dir, small_forest):
+    land(spark, scratch_dir, 320, noise=0.1)  # 2024-05-16 to 2025-03-31
+    got = {(r.test_year, r.model): r for r in model_jobs.walk_forward_comparison(spark, scratch_dir, (2024, 2025, 2026)).collect()}
+    assert {year for year, _ in got} == {2025} and len(got) == 4  # nothing to learn from before 2024, no rows in 2026
+    want = {r.model: r for r in model_jobs.train_and_compare(spark, scratch_dir).collect()}
+    for (_, model), r in got.items():
+        assert (r.accuracy, r.f1, r.roc_auc) == (want[model].accuracy, want[model].f1, want[model].roc_auc)
+        assert r.n_test == 4 * 89 and r.n_train == 4 * (230 - 20)  # a ticker's last day has no label, its first 20 no features
+
+
+def test_horizons_look_ahead_and_back_alike(spark, scratch_dir, small_forest):
+    land(spark, scratch_dir, 320, noise=0.5)
+    got = {(r.horizon, r.model): r for r in model_jobs.horizon_comparison(spark, scratch_dir, (1, 5)).collect()}
+    base = {r.model: r for r in model_jobs.baseline_metrics(spark, scratch_dir).collect()}
+    assert len(got) == 8 and all(got[1, model].accuracy == r.accuracy for model, r in base.items())
+    closes = spark.read.parquet(f"{scratch_dir}/price_lines.parquet").toPandas().sort_values(["file_path", "published_date"])
+    by_file = closes.groupby("file_path").close
+    ahead, back = by_file.shift(-5), by_file.shift(5)
+    test = (closes.published_date >= "2025-01-01") & ahead.notna()
+    up, rose = (ahead > closes.close)[test], (closes.close > back)[test]
+    five = got[5, "momentum"]
+    assert (five.n_test, five.n_up) == (test.sum(), up.sum()) and five.accuracy == pytest.approx((up == rose).mean())
