@@ -13,6 +13,7 @@ judged.  Scoring uses DataFrame and MLlib transformations alone.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -105,9 +106,10 @@ MENTIONS = (
     "The license fee rose again this year", "Version 2.0 of the program was released under pressure",
     "The Apache people of the south-west", "Researchers at MIT released a study",
 )
-#: Every notice has one of these in its lower-case text; a paragraph without any can't be one.
-STEMS = (r"licen[sc]|permi[st]|public domain|waived all|creative commons|\bcc[ -]?(?:by|0)\b|\b[al]?gpl|\b[em]pl[ -]\d|"
-         r"\bbsd-\d|\bapache[ -]2|\bunder[\s\x01]+(?:the[\s\x01]+)?(?:" + "|".join(SHORT_NAMES.values()).lower() + r")\b")
+#: Every notice has one of these in its lower-case text, or a short name after "under"; no other paragraph can be one.
+STEMS = ("licens", "licenc", "permis", "permit", "public domain", "waived all", "creative commons", "gpl", "cc by", "cc-by",
+         "cc0", "mpl 2", "mpl-2", "epl-2", "epl 1", "bsd-2", "bsd-3", "apache 2", "apache-2")
+UNDER_SHORT_NAME = r"under[\s\x01]+(?:the[\s\x01]+)?(?:" + "|".join(SHORT_NAMES.values()).lower() + r")\b"
 #: Between two sentences of a paragraph.
 SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 #: Stands for a line end within a paragraph.
@@ -121,6 +123,12 @@ _GOES_ON = (r"([^\s.!?]|\bv\.)[^\S\r\n]*+\R(?![^\w\r\n]*+(?:" + "|".join(OPENING
             + r")\b)(?![^\S\r\n]*+(?:\R|\z))")
 
 
+def names_licence(text: Column) -> Column:
+    """Whether ``text`` has a licence word; plain searches in text lowered once, as most texts have none."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(
+        or_, [low.contains(stem) for stem in STEMS]) | (low.contains("under") & low.rlike(UNDER_SHORT_NAME)))
+
+
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits, "licence" spelled "license"."""
     plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
@@ -153,10 +161,10 @@ def _paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _named_paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Paragraphs with a licence word, numbered by their first line in the document."""
-    parts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.lower("text").rlike(STEMS))
+    parts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(names_licence(F.col("text")))
              .select("id", _joined_lines(F.col("text")).alias("parts")))
     named = F.filter(F.transform("parts", lambda part, at: F.struct(at.alias("at"), part.alias("part"))),
-                     lambda x: F.lower(x["part"]).rlike(STEMS))
+                     lambda x: names_licence(x["part"]))
 
     def first_line(at: Column) -> Column:
         before = F.array_join(F.slice("parts", 1, at), "")
@@ -193,7 +201,7 @@ def fit_licence_model(docs: DataFrame, text: str = "text", unknown: int = UNKNOW
     spark = docs.sparkSession
     notices = labelled_notices(spark)
     plain = materialize(_paragraphs(docs.withColumn("_none", F.lit(None).cast("string")), "_none", text)
-                        .where(~F.lower("paragraph").rlike(STEMS)).select(F.lit(UNKNOWN).alias("family"), "paragraph")
+                        .where(~names_licence(F.col("paragraph"))).select(F.lit(UNKNOWN).alias("family"), "paragraph")
                         .orderBy(F.xxhash64("paragraph"), "paragraph").limit(unknown))
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0).fit(_terms(notices))
     labels = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(notices)
@@ -225,7 +233,7 @@ def _compared(paragraphs: DataFrame, model: PipelineModel) -> DataFrame:
     chances = vector_to_array("probability")
     of_family = F.array(*[F.struct(F.get(chances, n).alias("probability"), F.lit(family).alias("family"))
                           for n, family in enumerate(labels.labels) if family != UNKNOWN])
-    naming = F.filter(F.split("paragraph", SENTENCE_END), lambda sentence: F.lower(sentence).rlike(STEMS))
+    naming = F.filter(F.split("paragraph", SENTENCE_END), names_licence)
     judged = paragraphs.withColumns({"whole": F.col("paragraph"), "paragraph": F.array_join(naming, " ")})
     scored = regression.transform(vocabulary.transform(_terms(judged))).withColumns(
         {"likeliest": F.array_max(of_family), "unknown": F.get(chances, labels.labels.index(UNKNOWN))})
