@@ -135,3 +135,18 @@ def retry_worklist(expected: DataFrame, lines: DataFrame) -> DataFrame:
     """Expected tickers with no landed line yet (anti join, case-sensitive)."""
     landed = landed_counts(lines).select("ticker")
     return expected.select("ticker").distinct().join(landed, "ticker", "left_anti").orderBy("ticker")
+
+
+def silences(landings: DataFrame, max_days: int = 7) -> DataFrame:
+    """Times of over ``max_days`` days in which nothing landed for a ticker, though lines of others did.
+
+    ``landings`` has each ``ticker`` and ``landed_at`` once.  The latest
+    landing of all tickers is the present; a silence that lasts until then
+    has no ``resumed_at``.
+    """
+    following = F.lead("landed_at").over(Window.partitionBy("ticker").orderBy("landed_at"))
+    now = landings.agg(F.max("landed_at").alias("_now"))
+    limit = F.col("landed_at") + F.expr(f"INTERVAL {max_days * 24} HOURS")
+    return (landings.withColumn("resumed_at", following).crossJoin(F.broadcast(now))
+            .where(F.coalesce("resumed_at", "_now") > limit)
+            .select("ticker", F.col("landed_at").alias("silent_since"), "resumed_at"))

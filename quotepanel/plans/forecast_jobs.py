@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quotepanel.operators import evaluation as ev
 from quotepanel.operators.forecasts import backtest
 from quotepanel.operators.forecasts import forecast_outcomes as match_outcomes
-from quotepanel.plans.common import CLOSE, FULL_PANEL_SQL, output_path, panel
+from quotepanel.operators.point_in_time import point_in_time_features as features_then
+from quotepanel.operators.resampling import accuracy_intervals
+from quotepanel.plans.common import CLOSE, FULL_PANEL_SQL, lines, output_path, panel
 from quotepanel.session import materialize, work_dir
+from quotepanel.sources.landing import tag_lines, valid_lines
 from quotepanel.sources.sinks import write_csv_report
 from quotepanel.sources.tables import read_table
 
@@ -210,3 +213,13 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies are easier or harder to forecast than chance explains."""
     return ev.skill_test(accuracy_by_ticker(spark, data_dir), VERSION)
+
+
+def forecast_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model version's accuracy, edge and ROC area may be luck."""
+    return accuracy_intervals(outcomes_of(spark, data_dir), VERSION)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features each logged forecast could have seen, and whether they were revised since."""
+    return features_then(forecast_log(spark, data_dir), valid_lines(tag_lines(lines(spark, data_dir))))

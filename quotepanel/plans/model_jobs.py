@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotepanel.functions.windows import by_ticker
 from quotepanel.operators import evaluation as ev
@@ -28,6 +29,9 @@ from quotepanel.plans.common import features, log, output_path, stored_panel
 from quotepanel.schemas import FEATURE_COLUMNS, KEY, MODEL_ORDER
 from quotepanel.session import materialize, path_exists, work_dir
 from quotepanel.sources.sinks import write_csv_report, write_metrics_report
+from quotepanel.sources.tables import read_table
+from quotepanel.streaming.keyed_table import KeyedTable
+from quotepanel.streaming.tables import FORECAST_SCHEMA
 
 MODEL = ["model"]
 MIN_TICKER_ROWS = 100
@@ -250,6 +254,40 @@ def rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.score(stored_model(fresh, data_dir), test).select(*KEY, "predicted_up", "predicted_proba")
 
 
+def backfilled_log(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """The stored copy of a data folder's forecast log; ``reason`` marks the forecasts added to it."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    schema = T.StructType([*FORECAST_SCHEMA.fields, T.StructField("reason", T.StringType(), True)])
+    return KeyedTable(spark, os.path.join(work_dir(spark, "forecast_backfill", fresh=False), tag), schema,
+                      ["ticker", "as_of_date", "model_version", "forecast_id"], [], "ticker", period_by="as_of_date")
+
+
+def forecast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every company and day that the log's period lacks, and add each to the stored log once.
+
+    A day is lacking when it has features but no forecast, or only failed
+    ones.  Forecasts added earlier count as present, so a repeated run adds
+    nothing.  Returns all that was ever added.
+    """
+    log_copy = backfilled_log(spark, data_dir)
+    log_copy.upsert(read_table(spark, data_dir, "forecast_log").withColumn("reason", F.lit(None).cast("string")))
+    logged = log_copy.rows()
+    period = logged.where("reason IS NULL").agg(F.min("as_of_date").alias("_first"), F.max("as_of_date").alias("_last"))
+    days = logged.groupBy("ticker", F.col("as_of_date").alias("published_date")).agg(F.count("predicted_up").alias("_usable"))
+    feats, _, _ = split(spark, data_dir)
+    holes = (feats.crossJoin(F.broadcast(period)).where(F.col("published_date").between(F.col("_first"), F.col("_last")))
+             .join(days, KEY, "left").where(F.coalesce("_usable", F.lit(0)) == 0)
+             .withColumn("reason", F.when(F.col("_usable").isNull(), "absent").otherwise("failed")))
+    model = stored_model(spark, data_dir)
+    version = os.path.basename(published_run(spark, data_dir))
+    log_copy.upsert(m.score(model, holes, keep=["reason"]).select(
+        F.lit(None).cast("long").alias("forecast_id"), "ticker", F.col("published_date").alias("as_of_date"),
+        F.lit(version).alias("model_version"), "predicted_up", "predicted_proba",
+        F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("emitted_at"), "reason"))
+    return log_copy.rows().where("reason IS NOT NULL").select(
+        "ticker", "as_of_date", "reason", "predicted_up", "predicted_proba")
+
+
 def latest_prediction(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
     feats, _, _ = split(spark, data_dir)
     return m.latest_prediction(stored_model(spark, data_dir), feats, tickers)
@@ -262,6 +300,7 @@ __all__ = [
     "error_report",
     "fit_logistic",
     "fit_random_forest",
+    "forecast_backfill",
     "forest_feature_importances",
     "horizon_comparison",
     "latest_prediction",

@@ -27,6 +27,7 @@ from quotepanel.plans.common import (
     MIN_ROWS,
     NO_PRICES,
     PANEL_SQL,
+    VALID_LINES_SQL,
     features,
     lines,
     log,
@@ -35,8 +36,11 @@ from quotepanel.plans.common import (
     stored_panel,
     summary,
 )
+from quotepanel.operators.repair import repair_closes
+from quotepanel.operators.similarity import closest_peers
 from quotepanel.session import materialize, work_dir
 from quotepanel.sources.csv_landing import read_price_csvs
+from quotepanel.sources.landing import tag_lines, valid_lines
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,34 @@ def build_panel_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+REPAIRED_PANEL_SQL = f"""
+WITH judged AS (
+    SELECT *, coalesce(close > 0 AND (level IS NULL OR (close <= 5 * level AND close >= level / 5)), false) AS sound
+    FROM (SELECT *, median(CASE WHEN close > 0 THEN close END) OVER (
+              PARTITION BY ticker ORDER BY published_date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW
+          ) AS level FROM ({PANEL_SQL}))
+), others AS (
+    SELECT l.*, row_number() OVER (PARTITION BY l.ticker, l.published_date ORDER BY l.line_id DESC) AS nth
+    FROM ({VALID_LINES_SQL}) l JOIN judged j ON l.ticker = j.ticker AND l.published_date = j.published_date
+    WHERE NOT sound AND l.close > 0 AND (level IS NULL OR (l.close <= 5 * level AND l.close >= level / 5))
+)
+SELECT ticker, published_date, open, high, low, close, volume, 'kept' AS repair FROM judged WHERE sound
+UNION ALL
+SELECT ticker, published_date, open, high, low, close, volume, 'replaced' FROM others WHERE nth = 1
+UNION ALL
+SELECT ticker, published_date, open, high, low, NULL, volume, 'missing' FROM judged
+WHERE NOT sound AND (ticker, published_date) NOT IN (SELECT (ticker, published_date) FROM others)
+"""
+
+
+def repaired_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with impossible closes replaced from other lines of their day, written and read back."""
+    valid = valid_lines(tag_lines(lines(spark, data_dir)))
+    path = output_path(work_dir(spark, "repaired_panel"), "panel")
+    write_panel(repair_closes(panel(spark, data_dir), valid), path)
+    return spark.read.parquet(path)
+
+
 HISTORY_LENGTH_SQL = f"""
 SELECT ticker, count(*)::BIGINT AS n_rows FROM ({PANEL_SQL}) GROUP BY ticker
 """
@@ -146,6 +178,26 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.daily_returns(panel(spark, data_dir, columns=CLOSE))
 
 
+SIMILAR_COMPANIES_SQL = f"""
+WITH moves AS (SELECT ticker, published_date, daily_return FROM ({DAILY_RETURNS_SQL}) WHERE abs(daily_return) <= 0.25),
+pairs AS (
+    SELECT a.ticker, b.ticker AS peer, corr(a.daily_return, b.daily_return) AS correlation, count(*)::BIGINT AS n_days
+    FROM moves a JOIN moves b ON a.published_date = b.published_date AND a.ticker <> b.ticker
+    GROUP BY ALL
+    HAVING count(*) >= 250 AND min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+)
+SELECT * FROM (
+    SELECT ticker, (row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer))::INT AS rank, peer,
+           correlation, n_days FROM pairs)
+WHERE rank <= 5
+"""
+
+
+def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each company the five whose daily returns correlate most with its own."""
+    return closest_peers(daily_returns(spark, data_dir))
+
+
 RETURN_LAGS_SQL = f"""
 SELECT ticker, published_date, daily_return AS return_lag_0,
        lag(daily_return, 1) OVER w AS return_lag_1, lag(daily_return, 2) OVER w AS return_lag_2,

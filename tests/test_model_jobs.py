@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from helpers import daily_closes, lines_df
+from quotepanel.operators import models as m
 from quotepanel.plans import model_jobs
+from quotepanel.streaming.tables import FORECAST_SCHEMA
 
 
 @pytest.fixture()
@@ -90,3 +94,29 @@ def test_horizons_look_ahead_and_back_alike(spark, scratch_dir, small_forest):
     up, rose = (ahead > closes.close)[test], (closes.close > back)[test]
     five = got[5, "momentum"]
     assert (five.n_test, five.n_up) == (test.sum(), up.sum()) and five.accuracy == pytest.approx((up == rose).mean())
+
+
+def test_holes_in_the_log_are_filled_once(spark, scratch_dir, small_forest):
+    land(spark, scratch_dir, 320, noise=0.1)
+    day = dt.date(2025, 3, 1)
+    log = [  # made-up forecasts: one ticker complete on the first day, one failed, one retried after a failure
+        (1, "AAA", day, "m", 1, 0.7, dt.datetime(2025, 3, 2)),
+        (2, "BBB", day, "m", None, None, dt.datetime(2025, 3, 2)),
+        (3, "CCC", day, "m", None, None, dt.datetime(2025, 3, 2)),
+        (4, "CCC", day, "n", 0, 0.3, dt.datetime(2025, 3, 3)),
+        (5, "aaa", day + dt.timedelta(days=1), "m", 1, 0.7, dt.datetime(2025, 3, 3)),
+    ]
+    spark.createDataFrame(log, FORECAST_SCHEMA).write.parquet(f"{scratch_dir}/forecast_log.parquet")
+    first = sorted(model_jobs.forecast_backfill(spark, scratch_dir).collect())
+    assert [(r.ticker, (r.as_of_date - day).days, r.reason) for r in first] == [
+        ("AAA", 1, "absent"), ("BBB", 0, "failed"), ("BBB", 1, "absent"), ("CCC", 1, "absent"), ("DDD", 0, "absent"),
+        ("DDD", 1, "absent")]
+    model = model_jobs.stored_model(spark, scratch_dir)
+    scores = {(r.ticker, r.published_date): r.predicted_proba for r in m.score(model, model_jobs.split(spark, scratch_dir)[0]).collect()}
+    assert all(r.predicted_proba == scores[r.ticker, r.as_of_date] and r.predicted_up == (r.predicted_proba > 0.5) for r in first)
+    model_jobs.train_and_compare(spark, scratch_dir)  # a newer model doesn't forecast these days again
+    assert sorted(model_jobs.forecast_backfill(spark, scratch_dir).collect()) == first
+    stored = model_jobs.backfilled_log(spark, scratch_dir).rows()
+    assert stored.count() == len(log) + len(first)
+    assert sorted(stored.where("reason IS NULL").select(*FORECAST_SCHEMA.fieldNames()).collect()) == sorted(
+        spark.read.parquet(f"{scratch_dir}/forecast_log.parquet").collect())
