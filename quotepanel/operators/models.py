@@ -27,6 +27,8 @@ LABEL = "target_up"
 SCALED_PREFIX = "z_"
 #: Training rows in a partition, about 10 MB of features.
 ROWS_PER_PARTITION = 50_000
+#: Smaller tables are still cut into up to so many partitions, of at least so many rows: trees take far longer to fit than to read.
+SPREAD_PARTITIONS, SPREAD_ROWS = 16, 6_000
 
 
 def train_rows(features: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -170,7 +172,7 @@ def fit_models(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, n_tre
     """
     counts = label_counts(train)
     n_weight = float(sum(counts.values()))
-    partitions = max(1, math.ceil(n_weight / ROWS_PER_PARTITION))
+    partitions = max(1, math.ceil(n_weight / ROWS_PER_PARTITION), min(SPREAD_PARTITIONS, math.ceil(n_weight / SPREAD_ROWS)))
     weighted = with_weights(train, counts).repartition(partitions, *KEY).sortWithinPartitions(*KEY)
     scaling = fit_scaling(train, columns)
     logistic = logistic_pipeline(scaling, n_weight).fit(weighted) if fit_logistic else None
