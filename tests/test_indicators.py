@@ -96,3 +96,9 @@ def test_features_are_capped_and_complete(spark):
     want = brute(panel.toPandas())
     fitted = want[pd.to_datetime(want["published_date"]) < "2024-03-01"]["daily_return"].dropna()
     assert abs(lo - fitted.quantile(0.005)) < 1e-12 and abs(hi - fitted.quantile(0.995)) < 1e-12
+
+
+def test_feature_table_reads_stored_windows(spark):
+    feats = build_features(sample_panel(spark), "2024-06-01")
+    plan = feats._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "FileScan parquet" in plan
