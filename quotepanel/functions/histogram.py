@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotepanel.functions.ranks import broadcast_if_few
+from quotepanel.session import materialize
+
 
 def equal_width_histogram(
     df: DataFrame, value_col: str, bins: int, group_cols: Sequence[str] = ()
@@ -38,6 +41,8 @@ def equal_width_histogram(
         return F.when(i >= bins, F.col("_hi")).otherwise(i * F.col("_step") + F.col("_lo"))
 
     if g:
+        # Joined by shuffle, all values of a group would meet in one task.
+        stats = broadcast_if_few(materialize(stats))
         placed = vals.join(stats, g, "inner")
     else:
         row = stats.first()

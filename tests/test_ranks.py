@@ -49,3 +49,16 @@ def test_histogram_bins_hold_every_value(spark):
     assert got[0].bin_start == 0.0 and got[-1].bin_end == 1.0
     flat = equal_width_histogram(spark.createDataFrame([(2.0,)], "v double"), "v", 2).orderBy("bin").collect()
     assert [r.n for r in flat] == [0, 1] and flat[0].bin_start == 1.5
+
+
+def test_values_of_a_group_do_not_meet_in_one_task(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(1000).selectExpr("concat('g', id % 2) as g", "cast(id as double) as v")
+        got = equal_width_histogram(df, "v", 4, ["g"])
+        plan = got._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        assert [r.n for r in got.orderBy("g", "bin").collect()] == [125] * 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
