@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from helpers import line, lines_df
+from quotepanel.functions.text import date_status, parse_trade_date
 from quotepanel.operators.panel import panel_counted, panel_from_lines, quarantine
 
 
@@ -66,3 +67,11 @@ def test_summary_qualification_is_inclusive(spark):
 def test_counted_qualification_counts_raw_lines(spark):
     got = panel_counted(lines_df(spark, odd_lines()), min_rows=9).select("ticker").distinct().collect()
     assert {r.ticker for r in got} == {"AAA"}
+
+
+def test_padded_and_plain_dates_read_alike(spark):
+    texts = ["2024-01-02", " 2024-01-02\t", "2024-01-02\n", "24-01-02\n ", "2024-02-30", "02-01-2024", " \t", "", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", parse_trade_date("t").alias("day"), date_status("t").alias("status")).orderBy("i").collect()
+    assert [str(r.day) for r in got] == ["2024-01-02"] * 3 + ["None"] * 6
+    assert [r.status for r in got] == ["ok"] * 3 + ["malformed_date"] * 3 + ["missing_date"] * 3
