@@ -74,7 +74,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
     own = _with_seeds(items, SEEDS + SHORT_SEEDS).where(F.size("words") >= LEAST_WORDS).where(
         (F.size("words") >= LONG_ITEM) == (F.col("kind") < len(SEEDS)))
-    seeds = stored(own.groupBy("kind", "seed", "at", "words").agg(
+    # The words compared with a document: they have the seed in their middle and stay within the item.
+    length = F.least(F.size("words"), F.lit(WINDOW))
+    first = F.greatest(F.lit(0), F.least(F.col("at") + SPAN // 2 - WINDOW // 2, F.size("words") - length))
+    own = own.select("item_id", "kind", "seed", (F.col("at") - first).alias("seed_at"),
+                     F.slice("words", first + 1, length).alias("passage"))
+    seeds = stored(own.groupBy("kind", "seed", "seed_at", "passage").agg(
         F.collect_set("item_id").alias("item_ids")).withColumn(
             "block", F.pmod(F.xxhash64("seed"), F.lit(1 << 16))), "decontamination/seeds")
     blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
@@ -88,20 +93,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def _verified(rows: DataFrame, seeds: DataFrame, min_equal: float) -> DataFrame:
     """Hits of one block of benchmark seeds in the seeds of documents, where the surroundings agree."""
-    seeds = seeds.select("kind", "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"), "item_ids")
-    hits = rows.join(F.broadcast(seeds), ["kind", "seed"])
-    # The compared stretch has the seed in its middle and stays within the item.
-    length = F.least(F.size("item_words"), F.lit(WINDOW))
-    first = F.greatest(F.lit(0), F.least(F.col("item_at") + SPAN // 2 - WINDOW // 2, F.size("item_words") - length))
-    hits = hits.select("id", "item_ids", "words", "item_words", length.alias("compared_words"), first.alias("first"),
-                       (F.col("at") - F.col("item_at") + first).alias("doc_word"))
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.col("compared_words") - 1), lambda k: (
-        (F.col("doc_word") + k >= 0)
-        & F.get("words", F.col("doc_word") + k).eqNullSafe(F.get("item_words", F.col("first") + k)))))
+    hits = rows.join(F.broadcast(seeds.drop("block")), ["kind", "seed"])
+    # A hit takes along only the words it is compared with: a document may have as many hits as words.
+    doc_word = F.col("at") - F.col("seed_at")
+    hits = hits.select("id", "item_ids", "passage", doc_word.alias("doc_word"), F.slice(
+        "words", F.greatest(doc_word, F.lit(0)) + 1, F.size("passage")).alias("near"))
+    before = F.least(F.col("doc_word"), F.lit(0))  # below 0 where the passage would begin before the document
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("passage") - 1), lambda k: (
+        F.get("near", before + k).eqNullSafe(F.get("passage", k)))))
     # As the output of a generator the count is computed after the join.  Inside the join's condition
     # it would stop the join from being compiled together with the explosion into positions, which
     # then had to copy a document's words for each of them.
-    return (hits.select("id", "item_ids", "compared_words", "doc_word", F.explode(F.array(equal)).alias("equal_words"))
+    return (hits.select("id", "item_ids", F.size("passage").alias("compared_words"), "doc_word",
+                        F.explode(F.array(equal)).alias("equal_words"))
             .where(F.col("equal_words") >= F.col("compared_words") * min_equal)
             .select("id", F.explode("item_ids").alias("item_id"), "equal_words", "compared_words", "doc_word"))
 

@@ -144,6 +144,13 @@ def test_altered_items_of_every_length_are_found(spark):
     assert np.mean(hits) >= 0.95
 
 
+def test_document_with_as_many_hits_as_words(spark):
+    item = " ".join(prose(14, 700))
+    docs = table(spark, [(1, f"{item} " * 3000), (2, " ".join(item.split()[2:]))])
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.equal_words, r.compared_words, r.doc_word) for r in found) == [(1, 14, 14, 2999 * 14), (2, 12, 14, -2)]
+
+
 def test_rows_are_removed_by_their_own_text(spark):
     item = " ".join(prose(30, 900))
     copied, other, third, unnamed = (" ".join(prose(200, 910 + i)) for i in range(4))
