@@ -1,4 +1,4 @@
-"""MLlib pipelines: scaling inside the pipeline, stored models score the same."""
+"""Model pipelines: scaling inside the pipeline, stored models score the same."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import numpy as np
 
 from helpers import daily_closes, lines_df
+from quotepanel.operators import forest
 from quotepanel.operators import models as m
 from quotepanel.operators.features import build_features
 from quotepanel.operators.panel import panel_from_lines
@@ -50,3 +51,29 @@ def test_latest_prediction_is_one_row_per_ticker(spark):
     got = m.latest_prediction(fitted.forest, feats).collect()
     assert sorted(r.ticker for r in got) == ["AAA", "BBB", "CCC"]
     assert all(r.confidence == max(r.predicted_proba, 1 - r.predicted_proba) for r in got)
+
+
+def test_forest_depends_on_the_rows_alone(spark):
+    train = m.train_rows(feature_rows(spark), "2024-12-01")
+    grown = [forest.grow_forest(rows, m.LABEL, FEATURE_COLUMNS, {0: 1.0, 1: 1.5}, 6, 3, 5, 42) for rows in (train, train.repartition(5))]
+    first, second = (g.getOrDefault(g.trees) for g in grown)
+    assert first == second and len({tuple(leaves) for leaves in first["leaves"]}) == 6
+
+
+def test_best_split_leaves_the_least_impurity():
+    counts = np.random.default_rng(3).integers(0, 9, (1, 4, 2, forest.BINS))
+    counts[:, 1:, :, -1] += 300 - counts[:, 1:].sum(axis=3)  # every feature sees the same rows
+    counts[:, 0, :, -1] += 300 - counts[:, 0].sum(axis=2)
+    weights, want = np.array([1.0, 2.0]), (0.0, None)
+
+    def impurity(part):
+        part = part * weights
+        return part.sum() - (part ** 2).sum() / part.sum()
+
+    for drawn in range(4):
+        for at in range(forest.BINS - 1):
+            left, right = counts[0, drawn, :, :at + 1].sum(axis=1), counts[0, drawn, :, at + 1:].sum(axis=1)
+            if min(left.sum(), right.sum()) >= 20:
+                want = max(want, (impurity(left + right) - impurity(left) - impurity(right), (drawn, at)), key=lambda w: w[0])
+    drawn, at, gain, *_ = forest.best_splits(counts, weights, 20)
+    assert (drawn[0], at[0]) == want[1] and np.isclose(gain[0], want[0])
