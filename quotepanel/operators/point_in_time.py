@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotepanel.operators.features import capped_stage, raw_stage
 from quotepanel.operators.panel import dedup_keep_last
+from quotepanel.operators.rolling import panel_indicators
 from quotepanel.schemas import FEATURE_COLUMNS, KEY
 
 #: Panel rows that the features of one row look back on, its own included.
@@ -24,7 +24,7 @@ TOLERANCE = 1e-9
 
 def uncapped_features(panel: DataFrame) -> DataFrame:
     """The fourteen model features of every panel row as they are, without any cap."""
-    return capped_stage(raw_stage(panel), (None, None)).select(*KEY, *FEATURE_COLUMNS)
+    return panel_indicators(panel).select(*KEY, *FEATURE_COLUMNS)
 
 
 def day_versions(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from helpers import daily_closes, lines_df, same_rows
 from quotepanel.operators import indicators as ind
 from quotepanel.operators.features import build_features, collect_caps, feature_caps
 from quotepanel.operators.panel import panel_from_lines
+from quotepanel.operators.rolling import panel_indicators
 
 
 def sample_panel(spark):
@@ -102,3 +103,23 @@ def test_feature_table_reads_stored_windows(spark):
     feats = build_features(sample_panel(spark), "2024-06-01")
     plan = feats._jdf.queryExecution().sparkPlan().toString()
     assert "Window" not in plan and "FileScan parquet" in plan
+
+
+def test_indicators_in_one_pass_equal_the_single_ones(spark):
+    panel, key = sample_panel(spark).checkpoint(), ["ticker", "published_date"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # windows reach over several batches
+    try:
+        every = panel_indicators(panel).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for single in (ind.corporate_action_flags(panel), ind.rsi(panel), ind.rolling_volatility(panel), ind.return_lags(panel),
+                   ind.relative_volume(panel), ind.today_direction(panel), ind.next_day_target(panel)):
+        columns = single.columns
+        want, got = ([r.asDict() for r in df.select(*columns).collect()] for df in (single, every))
+        assert len(got) == len(want) == panel.count()
+        same_rows(got, want, key)
+
+
+def test_feature_table_sums_no_window_row_by_row(spark):
+    plan = panel_indicators(sample_panel(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "SortAggregate" not in plan
