@@ -60,6 +60,21 @@ def test_forest_depends_on_the_rows_alone(spark):
     assert first == second and len({tuple(leaves) for leaves in first["leaves"]}) == 6
 
 
+def test_all_rows_descend_a_tree_at_once():
+    rng, n = np.random.default_rng(4), 77
+    bins = rng.integers(0, forest.BINS, (3, n)).astype(np.uint8)
+    feature, split = rng.integers(0, 3, 15), rng.integers(0, forest.BINS, 15).astype(np.uint8)
+    split[2] = forest.BINS - 1  # a node without a split
+    for levels in range(5):
+        want = []
+        for row in range(n):
+            node = 0
+            for _ in range(levels):
+                node = 2 * node + 1 + int(bins[feature[node], row] > split[node])
+            want.append(node + 1 - (1 << levels))
+        assert forest.descend(forest.passed_bounds(bins), n, feature, split, levels).tolist() == want
+
+
 def test_best_split_leaves_the_least_impurity():
     counts = np.random.default_rng(3).integers(0, 9, (1, 4, 2, forest.BINS))
     counts[:, 1:, :, -1] += 300 - counts[:, 1:].sum(axis=3)  # every feature sees the same rows
