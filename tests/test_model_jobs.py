@@ -49,6 +49,15 @@ def test_signal_is_found_and_new_days_are_scored(spark, scratch_dir, small_fores
     assert model_jobs.published_run(spark, scratch_dir) == run  # scoring doesn't train again
 
 
+@pytest.mark.parametrize(("job", "rows"), [("latest_prediction", 4), ("rescore_saved_model", 4 * 29)])
+def test_first_prediction_builds_the_features_once(spark, scratch_dir, small_forest, monkeypatch, job, rows):
+    land(spark, scratch_dir, 260, noise=0.1)
+    built, build = [], model_jobs.features
+    monkeypatch.setattr(model_jobs, "features", lambda *args: built.append(args) or build(*args))
+    assert getattr(model_jobs, job)(spark, scratch_dir).count() == rows
+    assert len(built) == 1 and model_jobs.published_run(spark, scratch_dir)
+
+
 def test_noise_is_not_predicted(spark, scratch_dir, small_forest):
     land(spark, scratch_dir, 320, noise=1.0)
     report = {r.model: r for r in model_jobs.train_and_compare(spark, scratch_dir).collect()}
